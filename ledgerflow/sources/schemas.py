@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 MONEY = DecimalType(18, 2)
 
 
-def _fields(spec: str) -> StructType:
+def fields_of(spec: str) -> StructType:
     """Build a schema from 'name type' pairs separated by commas."""
     types = {
         "bigint": LongType(), "int": IntegerType(), "string": StringType(),
@@ -34,7 +34,7 @@ def _fields(spec: str) -> StructType:
 
 
 # The switch's transaction table, column order as in the source.
-SWITCH_TXNS = _fields(
+SWITCH_TXNS = fields_of(
     "id bigint, institution string, beneficiarybank string, country string, uan string,"
     " currency string, merchantid string, terminalid string, channel string,"
     " transactiontype string, issuccessful boolean, rrn string, initiated timestamp,"
@@ -54,7 +54,7 @@ SWITCH_TXNS = _fields(
     " statuscode string"
 )
 
-HOLDERS = _fields(
+HOLDERS = fields_of(
     "id bigint, phone string, email string, firstname string, lastname string,"
     " middlename string, address string, city string, state string, nationality string,"
     " sex string, marriage string, profession string, occupation string, bvn string,"
@@ -63,7 +63,7 @@ HOLDERS = _fields(
     " nin string"
 )
 
-TAGS = _fields(
+TAGS = fields_of(
     "id bigint, holderphone string, holderid bigint, isactive boolean, isprepaid boolean,"
     " prepaidaccountid string, isdebit boolean, ispremium boolean, bankaccount string,"
     " pin string, pinstreak int, status string, created timestamp, branch string,"
@@ -77,12 +77,12 @@ TAGS = _fields(
     " recomputed boolean"
 )
 
-PURCHASE_LINES = _fields(
+PURCHASE_LINES = fields_of(
     "line_no bigint, customer_name string, food_name string, day date, budget money,"
     " price money, age int, is_member string, item_type string"
 )
 
-PROCESS_RECORDS = _fields("rec_id bigint, script_name string, record bigint")
+PROCESS_RECORDS = fields_of("rec_id bigint, script_name string, record bigint")
 
 SOURCE_SCHEMAS = {
     "switch_txns": SWITCH_TXNS,
