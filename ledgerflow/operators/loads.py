@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import between_inclusive
 from ledgerflow.operators.conform import LoadSpec, conform
-from ledgerflow.operators.sequence import dense_ids_by_key
+from ledgerflow.operators.sequence import dense_ids_bounded, dense_ids_by_key
 from ledgerflow.operators.targets import HOLDER_SPEC, NARROW_SPEC, TAG_SPEC, WIDE_SPEC
 
 BACKFILL_DAYS = 30
@@ -61,16 +61,22 @@ def _with_department(spec: LoadSpec, department: str) -> LoadSpec:
     return dataclasses.replace(spec, constants={**spec.constants, "department": department})
 
 
-def narrow_rows(source: DataFrame, department: str = "bespoke", last_id: int = 0) -> DataFrame:
+def narrow_rows(source: DataFrame, department: str = "bespoke", last_id: int = 0,
+                bounded: bool = False) -> DataFrame:
     """The whole source in the 26-column narrow shape, numbered after ``last_id``.
 
     Copies of a source row load once. ``id`` is ``last_id`` plus the rank of
     the source id, computed over id ranges in parallel (see
-    ``operators.sequence``), never on a single task.
+    ``operators.sequence``), never on a single task. ``bounded`` declares the
+    input size fixed by a rate limit (a micro-batch), where one ordered window
+    is cheaper than the parallel passes.
     """
     spec = _with_department(NARROW_SPEC, department)
     picked = source.select(*spec.source_columns)
-    numbered = dense_ids_by_key(picked, spec.key, after=last_id, name="_warehouse_id")
+    if bounded:
+        numbered = dense_ids_bounded(picked, spec.key, after=last_id, name="_warehouse_id")
+    else:
+        numbered = dense_ids_by_key(picked, spec.key, after=last_id, name="_warehouse_id")
     return conform(numbered, spec, extra={"id": F.col("_warehouse_id")})
 
 

@@ -45,7 +45,7 @@ def start_paced_load(spark: SparkSession, stage_path: str, target: str, checkpoi
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         base = last_id + _rows_before(spark, target, batch_id)
-        rows = narrow_rows(batch, department, base).withColumn("batch_id", F.lit(batch_id))
+        rows = narrow_rows(batch, department, base, bounded=True).withColumn("batch_id", F.lit(batch_id))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(target))
 
