@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 
@@ -55,22 +55,32 @@ def read_export(spark: SparkSession, path: str, schema: StructType,
 
 
 def read_with_quarantine(spark: SparkSession, path: str, schema: StructType,
-                         quarantine_path: str | None = None) -> DataFrame:
+                         quarantine_path: str | None = None,
+                         staging_path: str | None = None) -> DataFrame:
     """Read header CSV with a declared schema; lines that do not parse go to
     ``quarantine_path`` (their text in ``line``, beside the fields that did
-    parse) and are left out.
+    parse) and are left out of the result.
 
-    The header is checked against the schema's names. The file is scanned
-    twice, once per destination, rather than cached, so memory does not bound
-    its size.
+    The header is checked against the schema's names and blanks are kept.
+    The file is parsed once: every line is written to ``staging_path`` (by
+    default a new folder under the work root), split by whether it parsed,
+    and the result reads the valid part back. So the parse is not repeated
+    per consumer and the result's lineage starts at those files.
     """
+    from ledgerflow.session import new_run_dir
+
+    staging_path = staging_path or new_run_dir(spark, "csv_import")
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
     raw = (spark.read.options(**ROUND_TRIP)
            .option("mode", "PERMISSIVE")
            .option("enforceSchema", "false")
            .option("columnNameOfCorruptRecord", CORRUPT)
            .schema(with_corrupt).csv(path))
+    (raw.withColumn("parsed", F.col(CORRUPT).isNull())
+     .write.mode("errorifexists").partitionBy("parsed").parquet(f"{staging_path}/lines"))
+    staged = spark.read.schema(StructType(with_corrupt.fields + [StructField("parsed", BooleanType())])) \
+        .parquet(f"{staging_path}/lines")
     if quarantine_path is not None:
-        (raw.where(F.col(CORRUPT).isNotNull()).withColumnRenamed(CORRUPT, "line")
+        (staged.where(~F.col("parsed")).drop("parsed").withColumnRenamed(CORRUPT, "line")
          .write.mode("append").parquet(quarantine_path))
-    return raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    return staged.where(F.col("parsed")).select(*schema.fieldNames())

@@ -19,7 +19,7 @@ from ledgerflow.sources.warehouse import _exists
 def start_budget_stream(spark: SparkSession, feed_path: str, output: str, checkpoint: str,
                         files_per_trigger: int | None = None, available_now: bool = False,
                         interval: str = "1 minute"):
-    reader = spark.readStream.schema(PURCHASE_LINES)
+    reader = spark.readStream.schema(PURCHASE_LINES).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     totals = (reader.parquet(feed_path).where(F.col("customer_name").isNotNull())

@@ -18,7 +18,7 @@ def start_dedup_stream(spark: SparkSession, stage_path: str, output: str, checkp
                        schema: StructType = SWITCH_TXNS, key: str = "id",
                        files_per_trigger: int | None = None, available_now: bool = False,
                        interval: str = "1 minute"):
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(stage_path).dropDuplicates([key])

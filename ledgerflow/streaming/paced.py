@@ -41,6 +41,7 @@ def start_paced_load(spark: SparkSession, stage_path: str, target: str, checkpoi
     per micro-batch (for tests and catch-up runs).
     """
     stream = (spark.readStream.schema(SWITCH_TXNS).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true")
               .parquet(stage_path).dropDuplicates(["id"]))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
