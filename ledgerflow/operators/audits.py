@@ -73,7 +73,7 @@ def window_coverage(source: DataFrame, first: datetime, last: datetime,
     arithmetic on its day offset, so no run table is joined to the rows.
     """
     runs = (last - first).days
-    ids = source.select(key, time_column).dropDuplicates([key])
+    ids = source.select(key, time_column).distinct()
     q, edge = day_offset(time_column, first)
     in_backfill = ((q >= -backfill_days) & (q <= -1)) | ((q == 0) & edge)
     in_day_ahead = (q >= 0) & (q <= runs - 1)
@@ -95,7 +95,7 @@ def run_sequence(source: DataFrame, first: datetime, last: datetime,
     """
     runs = (last - first).days
     spark = source.sparkSession
-    ids = source.select(key, time_column).dropDuplicates([key]).where(F.col(time_column).isNotNull())
+    ids = source.select(key, time_column).distinct().where(F.col(time_column).isNotNull())
     q, edge = day_offset(time_column, first)
     hist = ids.groupBy(q.alias("q"), edge.alias("edge")).agg(F.count(F.lit(1)).alias("n"))
     # A cell at offset q lies in the daily window of run q+1, and also of run q

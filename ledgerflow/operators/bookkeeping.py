@@ -32,14 +32,32 @@ def latest_records(records: DataFrame) -> DataFrame:
     return records.groupBy("script_name").agg(F.max_by("record", "rec_id").alias("record"))
 
 
+def checkpoint_lookup(records: DataFrame, jobs: list[str]) -> DataFrame:
+    """(job_order, script_name, record) per listed job; record is null when
+    the job has no row."""
+    wanted = _jobs_frame(records.sparkSession, jobs)
+    return wanted.join(latest_records(records), "script_name", "left")
+
+
+def with_zero_checkpoints(records: DataFrame, missing: list[str]) -> DataFrame:
+    """The table with a record-0 row for each of ``missing``, in that order."""
+    if not missing:
+        return records.select("rec_id", "script_name", "record")
+    spark = records.sparkSession
+    new = _jobs_frame(spark, missing)
+    top = records.agg(F.coalesce(F.max("rec_id"), F.lit(0)).alias("_top"))
+    added = new.crossJoin(top).select(
+        (F.col("_top") + F.col("job_order") + 1).cast("bigint").alias("rec_id"),
+        "script_name", F.lit(0).cast("bigint").alias("record"))
+    return records.select("rec_id", "script_name", "record").unionByName(added)
+
+
 def checkpoint_get_or_init(records: DataFrame, jobs: list[str]) -> tuple[DataFrame, DataFrame]:
     """Each listed job's checkpoint, and the table with a 0 row added for jobs that had none.
 
     Returns ``(answers, table_after)``. Names are compared exactly.
     """
-    spark = records.sparkSession
-    wanted = _jobs_frame(spark, jobs)
-    found = wanted.join(latest_records(records), "script_name", "left")
+    found = checkpoint_lookup(records, jobs)
     answers = found.select("script_name", F.coalesce("record", F.lit(0)).cast("bigint").alias("record"))
     missing = found.where(F.col("record").isNull()).select("job_order", "script_name")
     top = records.agg(F.coalesce(F.max("rec_id"), F.lit(0)).alias("_top"))
@@ -125,7 +143,7 @@ def reconcile_load(source: DataFrame, checkpoint: int, before: int, after: int,
 def load_backlog(source: DataFrame, start: datetime, end: datetime,
                  key: str = "id", time_column: str = "initiated") -> DataFrame:
     """Distinct source ids, those in [start, end], and those a load leaves behind."""
-    ids = source.select(key, time_column).dropDuplicates([key])
+    ids = source.select(key, time_column).distinct()
     inside = between_inclusive(time_column, start, end)
     return (ids.agg(F.count(F.lit(1)).alias("source_rows"),
                     F.count_if(F.coalesce(inside, F.lit(False))).alias("loaded_rows"))

@@ -122,9 +122,12 @@ def wide_rows(source: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Transactions initiated in [start, end] in the 86-column wide shape.
 
     The window is applied to the raw timestamp before any formatting, so it is
-    pushed into the scan. Copies of a row load once.
+    pushed into the scan. Copies of a row load once: copies are identical in
+    every column, so a plain ``distinct`` removes them, which runs as a
+    buffer-free hash aggregate (keeping one row per key with ``first()`` over
+    63 text columns would force a sort-based aggregate).
     """
-    picked = in_window(source, "initiated", start, end).dropDuplicates([WIDE_SPEC.key])
+    picked = in_window(source, "initiated", start, end).distinct()
     return conform(picked, WIDE_SPEC)
 
 

@@ -9,6 +9,7 @@ append only what is missing.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,6 +24,8 @@ from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.warehouse import Warehouse
 
+LOG = logging.getLogger(__name__)
+
 NARROW_TARGET = "transaction"
 WIDE_TARGET = "transactions"
 HOLDERTAGS_TARGET = "holdertags"
@@ -46,23 +49,26 @@ def run_narrow_load(source: DataFrame, wh: Warehouse, department: str = "bespoke
     then advance the checkpoint to the department's highest id and compute
     the loss figure against the previous checkpoint.
     """
-    answers, records = book.checkpoint_get_or_init(wh.records(), [department])
-    checkpoint = int(answers.first()["record"])
-    if records.count() != wh.records().count():
-        wh.save_records(records)
+    records = wh.records()
+    found = book.checkpoint_lookup(records, [department]).collect()
+    checkpoint = found[0]["record"] or 0
+    if found[0]["record"] is None:
+        wh.save_records(book.with_zero_checkpoints(records, [department]))
     target = wh.read_target(NARROW_TARGET, NARROW)
-    before = book.high_water_mark_value(target)
+    before = book.high_water_mark_value(target) if wh.has(NARROW_TARGET) else 0
     loaded = None
-    if incremental:
+    if incremental and before:
         loaded = target.where(F.col("department") == F.lit(department)).select("department_table_id")
     rows = loads.incremental_rows(source, loaded, department, before)
     if batch_size:
         rows = rows.repartitionByRange("id").sortWithinPartitions("id")
     written = wh.append(NARROW_TARGET, rows, rows_per_file=batch_size)
-    after_target = wh.read_target(NARROW_TARGET, NARROW)
-    highest = book.target_high_water_mark(after_target, department)
+    marks = wh.read_target(NARROW_TARGET, NARROW).agg(
+        F.max("id").alias("after"),
+        F.max(F.when(F.col("department") == F.lit(department), F.col("id"))).alias("highest")).first()
+    after = int(marks["after"] or 0)
+    highest = None if marks["highest"] is None else int(marks["highest"])
     wh.save_records(book.checkpoint_advance(wh.records(), department, highest))
-    after = book.high_water_mark_value(after_target)
     loss = book.reconcile_load(source, checkpoint, before, after)
     return LoadResult(department, written, rows, loss)
 
@@ -81,7 +87,7 @@ def run_windowed_load(spark: SparkSession, folder: str, wh: Warehouse, job: str,
     target_name, schema = (WIDE_TARGET, WIDE) if job == "bespoke" else (HOLDERTAGS_TARGET, HOLDERTAGS)
     if window is None:
         if loaded is None:
-            loaded = loads.label_loaded(wh.read_target(target_name, schema), job)
+            loaded = wh.has(target_name) and loads.label_loaded(wh.read_target(target_name, schema), job)
         window = loads.load_window(as_of, loaded, LAG_DAYS[job])
     start, end = window
     if job == "bespoke":
@@ -108,8 +114,8 @@ def run_daily(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime =
     for job in ("bespoke", "holder", "tag"):
         try:
             run_windowed_load(spark, folder, wh, job, as_of, loaded.get(job))
-        except Exception as err:  # one job's failure must not stop the others
-            print(f"load {job} failed: {type(err).__name__}: {err}")
+        except Exception:  # one job's failure must not stop the others
+            LOG.exception("windowed load %s failed for %s; nothing appended or logged", job, as_of)
     return wh.run_log().where(F.col("as_of") == F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
@@ -199,10 +205,13 @@ def checkpoint_get_or_init_run(spark: SparkSession, folder: str,
                                jobs: list[str] | None = None) -> DataFrame:
     """Read the checkpoints of ``jobs``; jobs without one get a 0 row saved."""
     wh = seeded_warehouse(spark, folder, "checkpoint_get_or_init")
-    answers, table = book.checkpoint_get_or_init(wh.records(), jobs or ["bespoke"])
-    if table.count() != wh.records().count():
-        wh.save_records(table)
-    return answers
+    jobs = jobs or ["bespoke"]
+    records = wh.records()
+    found = book.checkpoint_lookup(records, jobs).collect()
+    missing = [r["script_name"] for r in sorted(found, key=lambda r: r["job_order"]) if r["record"] is None]
+    if missing:
+        wh.save_records(book.with_zero_checkpoints(records, missing))
+    return book.checkpoint_get_or_init(wh.records(), jobs)[0]
 
 
 def checkpoint_advance_run(spark: SparkSession, folder: str, department: str = "bespoke") -> DataFrame:

@@ -22,6 +22,11 @@ from ledgerflow.operators.bookkeeping import RECORDS_SCHEMA, empty_records
 RUN_LOG_SCHEMA = "script_name string, as_of timestamp_ntz, rows_loaded bigint"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Does ``path`` exist on its file system (local, HDFS, object store)?"""
+    return _exists(spark, path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,6 +55,10 @@ class Warehouse:
 
     # Targets -------------------------------------------------------------
 
+    def has(self, name: str) -> bool:
+        """Has anything been written to this target yet?"""
+        return _exists(self.spark, self.path(name))
+
     def read_target(self, name: str, schema: StructType) -> DataFrame:
         """The target's rows in ``schema`` order; empty when never written."""
         path = self.path(name)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.schemas import PURCHASE_LINES
-from ledgerflow.sources.warehouse import _exists
+from ledgerflow.sources.warehouse import path_exists
 
 
 def start_budget_stream(spark: SparkSession, feed_path: str, output: str, checkpoint: str,
@@ -38,7 +38,7 @@ def start_budget_stream(spark: SparkSession, feed_path: str, output: str, checkp
 
 def over_first_budget_from_stream(spark: SparkSession, output: str) -> DataFrame:
     """Customers whose running total exceeds their first line's budget."""
-    if not _exists(spark, output):
+    if not path_exists(spark, output):
         return spark.createDataFrame([], "customer_name string, budget decimal(18,2), "
                                          "total_spent decimal(38,2)")
     latest = (spark.read.parquet(output).groupBy("customer_name")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.loads import narrow_rows
 from ledgerflow.operators.targets import NARROW
 from ledgerflow.sources.schemas import SWITCH_TXNS
-from ledgerflow.sources.warehouse import _exists
+from ledgerflow.sources.warehouse import path_exists
 
 BATCH_ROWS = 2000
 INTERVAL = "10 seconds"
@@ -26,7 +26,7 @@ INTERVAL = "10 seconds"
 
 def _rows_before(spark: SparkSession, target: str, batch_id: int) -> int:
     """Rows written by earlier batches; a Parquet count reads only file footers."""
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         return 0
     return spark.read.parquet(target).where(F.col("batch_id") < F.lit(batch_id)).count()
 
@@ -59,6 +59,6 @@ def start_paced_load(spark: SparkSession, stage_path: str, target: str, checkpoi
 
 def read_paced_target(spark: SparkSession, target: str) -> DataFrame:
     """The narrow rows the stream has written, in the narrow column order."""
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         return spark.createDataFrame([], NARROW)
     return spark.read.parquet(target).select(*[F.col(f.name).cast(f.dataType) for f in NARROW.fields])
