@@ -69,10 +69,23 @@ def load_holdertags(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
 
 
 def load_window_bounds(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
-                       loaded: bool = False, lag_days: int = 0) -> DataFrame:
-    """The window a transaction load (lag 0) or a holder or tag load (lag 1) uses."""
-    del folder
-    return loads.window_frame(spark, *loads.load_window(as_of, loaded, lag_days))
+                       loaded: bool | None = None, job: str = "bespoke") -> DataFrame:
+    """The window the next windowed load of ``job`` uses (lag 0 for
+    transactions, 1 for holders and tags).
+
+    Unless ``loaded`` is given, the target is the job's own windowed load of
+    its table at ``as_of``, and ``loaded`` says whether it holds a row with the
+    job's label; the check stops at the first such row.
+    """
+    if loaded is None:
+        if job == "bespoke":
+            target = load_transactions_wide(spark, folder, as_of)
+        elif job == "holder":
+            target = load_holders(spark, folder, as_of)
+        else:
+            target = load_tags(spark, folder, as_of)
+        loaded = loads.label_loaded(target, job)
+    return loads.window_frame(spark, *loads.load_window(as_of, loaded, LAG_DAYS[job]))
 
 
 def resume_windowed_load(spark: SparkSession, folder: str,
@@ -116,7 +129,11 @@ FROM (SELECT DISTINCT id FROM switch_txns)
 """
 
 LOAD_WINDOW_BOUNDS_SQL = """
-SELECT TIMESTAMP '2024-01-01 12:00:00' AS window_start, TIMESTAMP '2024-01-31 12:00:00' AS window_end
+SELECT CASE WHEN loaded THEN TIMESTAMP '2024-01-30 12:00:00' ELSE TIMESTAMP '2024-01-01 12:00:00' END
+         AS window_start,
+       TIMESTAMP '2024-01-31 12:00:00' AS window_end
+FROM (SELECT EXISTS (SELECT 1 FROM switch_txns WHERE initiated BETWEEN TIMESTAMP '2024-01-01 12:00:00'
+                                                       AND TIMESTAMP '2024-01-31 12:00:00') AS loaded)
 """
 
 _TAG_ONLY_NULLS = """NULL::BIGINT AS holderid, NULL::BOOLEAN AS isactive, NULL::BOOLEAN AS isprepaid,

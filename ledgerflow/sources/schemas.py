@@ -1,7 +1,7 @@
 """Declared schemas of the source tables.
 
 Reading with a declared schema skips inference and fails fast when an
-extract drifts from the contract with the source system.
+extract drifts from the schema the source system declares.
 """
 
 from pyspark.sql.types import (
