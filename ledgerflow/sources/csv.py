@@ -37,21 +37,37 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | None = N
     return reader.schema(schema).csv(path)
 
 
+def _export_versions(spark: SparkSession, path: str) -> list[int]:
+    from ledgerflow.sources.warehouse import list_dirs
+
+    names = list_dirs(spark, path)
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("export=") and n[7:].isdigit())
+
+
 def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> str:
-    """Write header CSV files in the given column order, replacing an earlier
-    export at ``path``. Each task writes its own file; nothing is gathered on
-    one task."""
-    out = df.select(*(columns or df.columns))
-    out.write.mode("overwrite").options(**ROUND_TRIP).csv(path)
-    return path
+    """Write header CSV files in the given column order as the new export at ``path``.
+
+    Each export goes to a new numbered folder under ``path`` and becomes the
+    one ``read_export`` returns, so a later export replaces an earlier one
+    without deleting anything a reader may still be using. Each task writes
+    its own file; nothing is gathered on one task. Returns the folder written.
+    """
+    spark = df.sparkSession
+    versions = _export_versions(spark, path)
+    out = f"{path.rstrip('/')}/export={(versions[-1] + 1) if versions else 1}"
+    df.select(*(columns or df.columns)).write.mode("errorifexists").options(**ROUND_TRIP).csv(out)
+    return out
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType,
                 columns: list[str] | None = None) -> DataFrame:
-    """Read an export back with its schema, in the exported column order."""
+    """Read the newest export at ``path`` (or an export folder itself) with
+    its schema, in the exported column order."""
     order = columns or schema.fieldNames()
     ordered = StructType([schema[c] for c in order])
-    return read_csv_typed(spark, path, ordered)
+    versions = _export_versions(spark, path)
+    folder = f"{path.rstrip('/')}/export={versions[-1]}" if versions else path
+    return read_csv_typed(spark, folder, ordered)
 
 
 def read_with_quarantine(spark: SparkSession, path: str, schema: StructType,

@@ -34,6 +34,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none when it is missing)."""
+    return _list_dirs(spark, path)
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not _exists(spark, path):
         return []

@@ -2,9 +2,10 @@
 
 The stream keeps, per customer, the running total of prices and the budget
 of the lowest line number seen so far, in the state store (lines may arrive
-in any order). Each micro-batch's changed customers are written under the
-batch id with dynamic partition overwrite, so replays after a restart are
-idempotent. The report takes each customer's latest state.
+in any order). Each micro-batch's changed customers are written once to the
+batch's own folder and committed by a marker (``streaming.ledger``), so a
+replay after a restart adds an attempt that readers never count twice. The
+report takes each customer's latest state.
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.schemas import PURCHASE_LINES
-from ledgerflow.sources.warehouse import path_exists
+from ledgerflow.streaming.ledger import BatchLedger, attempt_path, new_attempt, read_committed
+
+# Rows a micro-batch writes: each changed customer's running state.
+UPDATES = "customer_name string, spent decimal(28,2), budget decimal(18,2)"
 
 
 def start_budget_stream(spark: SparkSession, feed_path: str, output: str, checkpoint: str,
@@ -26,9 +30,12 @@ def start_budget_stream(spark: SparkSession, feed_path: str, output: str, checkp
               .groupBy("customer_name")
               .agg(F.sum("price").alias("spent"), F.min_by("budget", "line_no").alias("budget")))
 
+    ledger = BatchLedger(spark, ledger_folder(checkpoint))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output))
+        attempt = new_attempt()
+        batch.write.mode("errorifexists").parquet(attempt_path(output, batch_id, attempt))
+        ledger.mark(batch_id, attempt)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -36,12 +43,17 @@ def start_budget_stream(spark: SparkSession, feed_path: str, output: str, checkp
     return writer.start()
 
 
-def over_first_budget_from_stream(spark: SparkSession, output: str) -> DataFrame:
+def ledger_folder(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/batch_commits"
+
+
+def over_first_budget_from_stream(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
     """Customers whose running total exceeds their first line's budget."""
-    if not path_exists(spark, output):
+    updates = read_committed(spark, output, BatchLedger(spark, ledger_folder(checkpoint)), UPDATES)
+    if updates is None:
         return spark.createDataFrame([], "customer_name string, budget decimal(18,2), "
                                          "total_spent decimal(38,2)")
-    latest = (spark.read.parquet(output).groupBy("customer_name")
+    latest = (updates.groupBy("customer_name")
               .agg(F.max_by(F.struct("spent", "budget"), "batch_id").alias("s")))
     total = F.coalesce(F.col("s.spent"), F.lit(0)).cast("decimal(38,2)")
     return (latest.select("customer_name", F.col("s.budget").cast("decimal(18,2)").alias("budget"),

@@ -4,11 +4,11 @@ Staged extract files are read as a file stream, one file per trigger, so a
 micro-batch holds at most one file's rows (staging caps files at the batch
 size). Source ids already seen are dropped by the stream's own state, which
 survives restarts through the checkpoint. Each micro-batch is numbered after
-all rows of earlier batches (their last id is kept as a marker file per
-batch beside the stream's checkpoint) and written under its batch id with dynamic
-partition overwrite: a batch replayed after a failure replaces its own
-output instead of adding to it, so the target ends the same however often
-the stream stops and restarts.
+all rows of earlier batches and written once to its own folder; a commit
+marker beside the stream's checkpoint records the batch's last id (see
+``streaming.ledger``). A batch replayed after a failure writes a new attempt
+and readers take one committed attempt per batch, so the target ends the
+same however often the stream stops and restarts.
 """
 
 from __future__ import annotations
@@ -19,45 +19,12 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.loads import narrow_rows
 from ledgerflow.operators.targets import NARROW
 from ledgerflow.sources.schemas import SWITCH_TXNS
-from ledgerflow.sources.warehouse import path_exists
+from ledgerflow.streaming.ledger import BatchLedger, attempt_path, new_attempt, read_committed
 
 BATCH_ROWS = 2000
 INTERVAL = "10 seconds"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _last_id_before(spark: SparkSession, ledger: str, batch_id: int, last_id: int) -> int:
-    """The last id written by the latest batch before ``batch_id``.
-
-    Each batch leaves an empty marker file named ``<batch>-<last id>``; the
-    markers are read by listing one folder, without a Spark job. Markers of
-    this or later batches (left by a replayed batch) are ignored.
-    """
-    fs, folder = _fs(spark, ledger)
-    if not fs.exists(folder):
-        return last_id
-    best = None
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if "-" not in name or name.startswith((".", "_")):
-            continue
-        batch, last = (int(x) for x in name.split("-", 1))
-        if batch < batch_id and (best is None or batch > best[0]):
-            best = (batch, last)
-    return best[1] if best else last_id
-
-
-def _mark_batch(spark: SparkSession, ledger: str, batch_id: int, last: int) -> None:
-    fs, folder = _fs(spark, ledger)
-    jvm = spark.sparkContext._jvm
-    fs.create(jvm.org.apache.hadoop.fs.Path(folder, f"{batch_id}-{last}"), True).close()
-
-
 def start_paced_load(spark: SparkSession, stage_path: str, target: str, checkpoint: str,
                      department: str = "bespoke", last_id: int = 0,
                      interval: str = INTERVAL, available_now: bool = False,
@@ -71,17 +38,16 @@ def start_paced_load(spark: SparkSession, stage_path: str, target: str, checkpoi
               .option("recursiveFileLookup", "true")
               .parquet(stage_path).dropDuplicates(["id"]))
 
-    ledger = f"{checkpoint.rstrip('/')}/batch_last_ids"
+    ledger = BatchLedger(spark, ledger_folder(checkpoint))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        base = _last_id_before(spark, ledger, batch_id, last_id)
-        seen = Observation(f"paced_{batch_id}")
+        base = ledger.value_before(batch_id, last_id)
+        attempt = new_attempt()
+        seen = Observation(f"paced_{batch_id}_{attempt}")
         rows = (narrow_rows(batch, department, base, bounded=True)
-                .withColumn("batch_id", F.lit(batch_id))
                 .observe(seen, F.count(F.lit(1)).alias("rows")))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(target))
-        _mark_batch(spark, ledger, batch_id, base + int(seen.get.get("rows", 0)))
+        rows.write.mode("errorifexists").parquet(attempt_path(target, batch_id, attempt))
+        ledger.mark(batch_id, attempt, base + int(seen.get.get("rows", 0)))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:
@@ -90,8 +56,13 @@ def start_paced_load(spark: SparkSession, stage_path: str, target: str, checkpoi
     return writer.start()
 
 
-def read_paced_target(spark: SparkSession, target: str) -> DataFrame:
-    """The narrow rows the stream has written, in the narrow column order."""
-    if not path_exists(spark, target):
+def ledger_folder(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/batch_last_ids"
+
+
+def read_paced_target(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
+    """The narrow rows of every committed micro-batch, in the narrow column order."""
+    rows = read_committed(spark, target, BatchLedger(spark, ledger_folder(checkpoint)), NARROW)
+    if rows is None:
         return spark.createDataFrame([], NARROW)
-    return spark.read.parquet(target).select(*[F.col(f.name).cast(f.dataType) for f in NARROW.fields])
+    return rows.select(*NARROW.fieldNames())

@@ -28,16 +28,16 @@ def test_paced_stream_restart_gives_same_result(spark, scratch):
     stage, target, ck = (os.path.join(scratch, n) for n in ("stage", "target", "ck"))
     stage_extract(txns(spark, list(range(1, 31)) + [5, 6]), stage + "/a", rows_per_file=4)
     paced.start_paced_load(spark, stage, target, ck, available_now=True, last_id=100).awaitTermination()
-    first = paced.read_paced_target(spark, target).count()
+    first = paced.read_paced_target(spark, target, ck).count()
     assert first == 30
     # A later delivery repeats some ids; after a restart only new ids are added.
     stage_extract(txns(spark, list(range(25, 41))), stage + "/b", rows_per_file=4)
     paced.start_paced_load(spark, stage, target, ck, available_now=True, last_id=100).awaitTermination()
-    out = paced.read_paced_target(spark, target).collect()
+    out = paced.read_paced_target(spark, target, ck).collect()
     assert sorted(r.department_table_id for r in out) == list(range(1, 41))
     assert sorted(r.id for r in out) == list(range(101, 141))
-    sizes = (spark.read.parquet(target).groupBy("batch_id").count().agg(F.max("count")).first()[0])
-    assert sizes <= 4
+    sizes = paced.read_committed(spark, target, paced.BatchLedger(spark, paced.ledger_folder(ck)), paced.NARROW)
+    assert sizes.groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 4
 
 
 def test_dedup_stream_keeps_each_id_once(spark, scratch):
@@ -64,7 +64,7 @@ def test_budget_stream_matches_batch_after_restart(spark, scratch):
     budget.start_budget_stream(spark, feed, out, ck, files_per_trigger=2, available_now=True).awaitTermination()
     shuffled.where("line_no % 2 = 1").write.parquet(feed + "/b")
     budget.start_budget_stream(spark, feed, out, ck, files_per_trigger=2, available_now=True).awaitTermination()
-    got = sorted(tuple(r) for r in budget.over_first_budget_from_stream(spark, out).collect())
+    got = sorted(tuple(r) for r in budget.over_first_budget_from_stream(spark, out, ck).collect())
     want = sorted(tuple(r) for r in ops.over_first_budget(lines).collect())
     assert got == want and got
 
@@ -127,3 +127,18 @@ def test_range_predicates_cover_each_id_once():
 
     for i in ids:
         assert sum(holds(p, i) for p in preds) == 1
+
+
+def test_replayed_batch_is_read_once(spark, scratch):
+    from ledgerflow.streaming.ledger import BatchLedger, attempt_path, read_committed
+
+    out, ledger = os.path.join(scratch, "out"), BatchLedger(spark, os.path.join(scratch, "ledger"))
+    rows = spark.createDataFrame([(1,), (2,)], "id bigint")
+    rows.write.parquet(attempt_path(out, 0, "a1"))
+    ledger.mark(0, "a1", 2)
+    rows.write.parquet(attempt_path(out, 0, "b2"))  # the same batch, replayed after a restart
+    ledger.mark(0, "b2", 2)
+    spark.createDataFrame([(3,)], "id bigint").write.parquet(attempt_path(out, 1, "c3"))  # crashed: no marker
+    got = read_committed(spark, out, ledger, rows.schema)
+    assert sorted(r.id for r in got.collect()) == [1, 2]
+    assert ledger.value_before(1, 0) == 2 and ledger.value_before(0, 7) == 7
