@@ -17,44 +17,53 @@ LAST_RUN = datetime(2024, 1, 31, 12, 0, 0)
 
 
 def duplicate_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids the staged extract holds more than once, with their copies."""
     return audits.duplicate_ids(read_table(spark, folder, "switch_txns").select("id"))
 
 
 def orphan_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags whose holder id is missing or matches no holder, before tags are loaded."""
     return audits.orphan_tags(read_table(spark, folder, "tags"), read_table(spark, folder, "holders"))
 
 
 def holder_phone_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone numbers (in one normal form) registered to two or more holders."""
     return audits.holder_phone_duplicates(read_table(spark, folder, "holders"))
 
 
 def late_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that arrived more than a day behind newer ones, missing their daily window."""
     return audits.late_transactions(read_table(spark, folder, "switch_txns"))
 
 
 def window_coverage_audit(spark: SparkSession, folder: str, first: datetime = FIRST_RUN,
                           last: datetime = LAST_RUN) -> DataFrame:
+    """How many transactions a chain of daily windowed loads covers 0, 1 or more times."""
     return audits.window_coverage(read_table(spark, folder, "switch_txns"), first, last)
 
 
 def load_run_sequence(spark: SparkSession, folder: str, first: datetime = FIRST_RUN,
                       last: datetime = LAST_RUN) -> DataFrame:
+    """Replay of daily windowed transaction loads, each run deciding from earlier ones."""
     return audits.run_sequence(read_table(spark, folder, "switch_txns"), first, last)
 
 
 def load_preview(spark: SparkSession, folder: str,
                  window_start: datetime = datetime(2024, 1, 1, 12, 0, 0),
                  window_end: datetime = datetime(2024, 1, 30, 12, 0, 0), n: int = 20) -> DataFrame:
+    """The first ``n`` tags of a windowed load in (created, id) order."""
     tags = read_table(spark, folder, "tags")
     return audits.window_preview(tags, "created", window_start, window_end, n,
                                  columns=["id", "holderid", "created"])
 
 
 def id_bucket_bounds(spark: SparkSession, folder: str, k: int = 64) -> DataFrame:
+    """``k`` balanced, contiguous id ranges over the transactions, for parallel reads."""
     return id_ranges(read_table(spark, folder, "switch_txns").select("id"), "id", k)
 
 
 def transaction_page(spark: SparkSession, folder: str, start: int = 0, end: int = 2000) -> DataFrame:
+    """Transactions at positions [start, end) of the distinct id order."""
     txns = read_table(spark, folder, "switch_txns").select("id", "initiated", "merchantid", "totalamount")
     page = page_by_key(txns, "id", start, end)
     return page.select(F.col("position").cast("bigint"), "id", "initiated", "merchantid", "totalamount")

@@ -14,6 +14,7 @@ from ledgerflow.sources.tables import read_table
 
 def checkpoint_get_or_init(spark: SparkSession, folder: str,
                            jobs: list[str] | None = None) -> DataFrame:
+    """Each listed job's checkpoint from the bookkeeping table, 0 when it has none."""
     answers, _ = book.checkpoint_get_or_init(read_table(spark, folder, "process_records"),
                                              jobs or ["bespoke"])
     return answers
@@ -33,6 +34,7 @@ def checkpoint_advance(spark: SparkSession, folder: str, job: str = "bespoke",
 
 
 def checkpoint_from_target(spark: SparkSession, folder: str, department: str = "bespoke") -> DataFrame:
+    """Each department's restart point (highest id, loaded sources) read from a narrow target."""
     target = loads.narrow_rows(read_table(spark, folder, "switch_txns"), department, 0)
     return book.checkpoint_from_target(target)
 
@@ -75,10 +77,12 @@ def load_backlog(spark: SparkSession, folder: str, window_start: datetime | None
 
 
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest transaction id, or 0 for an empty table."""
     return book.high_water_mark(read_table(spark, folder, "switch_txns"))
 
 
 def high_water_mark_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest id and the distinct ids per issuing institution."""
     return book.high_water_mark_by_source(read_table(spark, folder, "switch_txns"))
 
 

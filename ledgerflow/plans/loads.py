@@ -50,18 +50,21 @@ def load_transactions_wide(spark: SparkSession, folder: str, as_of: datetime = A
 
 def load_holders(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
                  loaded: bool = False) -> DataFrame:
+    """Holders in the window chosen for ``as_of``, in the 58-column holder-and-tag shape."""
     start, end = loads.load_window(as_of, loaded, LAG_DAYS["holder"])
     return loads.holder_rows(read_table(spark, folder, "holders"), start, end)
 
 
 def load_tags(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
               loaded: bool = False) -> DataFrame:
+    """Tags in the window chosen for ``as_of``, in the 58-column shape, holderphone as phone."""
     start, end = loads.load_window(as_of, loaded, LAG_DAYS["tag"])
     return loads.tag_rows(read_table(spark, folder, "tags"), start, end)
 
 
 def load_holdertags(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
                     holders_loaded: bool = False, tags_loaded: bool = False) -> DataFrame:
+    """Holders followed by tags for one ``as_of`` in one 58-column shape."""
     return loads.holdertag_rows(
         read_table(spark, folder, "holders"), read_table(spark, folder, "tags"),
         loads.load_window(as_of, holders_loaded, LAG_DAYS["holder"]),
@@ -97,6 +100,7 @@ def resume_windowed_load(spark: SparkSession, folder: str,
 
 
 def assign_surrogate_ids(spark: SparkSession, folder: str, after: int = 0) -> DataFrame:
+    """Dense ids for holders after ``after``, in order of creation (nulls last), then id."""
     holders = read_table(spark, folder, "holders").select("id", "created")
     return loads.surrogate_ids(holders, after).select("id", F.col("surrogate_id").cast("bigint"))
 

@@ -18,26 +18,32 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_foods(spark: SparkSession, folder: str, customer: str | None = None) -> DataFrame:
+    """Per customer, the sorted distinct foods bought; ``customer`` limits it to one name."""
     return ops.distinct_foods(_lines(spark, folder), customer)
 
 
 def distinct_days(spark: SparkSession, folder: str, customer: str | None = None) -> DataFrame:
+    """Per customer, the sorted distinct shopping days."""
     return ops.distinct_days(_lines(spark, folder), customer)
 
 
 def food_history(spark: SparkSession, folder: str, customer: str | None = None) -> DataFrame:
+    """Per customer, the foods in feed (line_no) order, repeats kept."""
     return ops.food_history(_lines(spark, folder), customer)
 
 
 def day_history(spark: SparkSession, folder: str, customer: str | None = None) -> DataFrame:
+    """Per customer, the shopping days in feed order, repeats kept."""
     return ops.day_history(_lines(spark, folder), customer)
 
 
 def food_history_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, the foods in feed order joined with ', '."""
     return ops.food_history_text(_lines(spark, folder))
 
 
 def customer_purchase_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, the whole purchase lines in feed order."""
     return ops.customer_purchase_rows(_lines(spark, folder))
 
 
@@ -51,45 +57,54 @@ def customer_known(spark: SparkSession, folder: str, customer: str | None = None
 
 
 def over_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose total spend exceeds a budget they stated, one row per budget exceeded."""
     return ops.over_budget(_lines(spark, folder))
 
 
 def over_first_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose total spend exceeds the budget on their first line."""
     return ops.over_first_budget(_lines(spark, folder))
 
 
 def customer_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per customer: lines, spend, distinct foods and days, first and highest budget."""
     return ops.customer_spend_summary(_lines(spark, folder))
 
 
 def purchase_segment_rows(spark: SparkSession, folder: str, include_all: bool = True,
                           members: bool = False, fruit: bool = False) -> DataFrame:
+    """The lines of a segment of members and fruit buyers, all columns."""
     return ops.segment(_lines(spark, folder), include_all=include_all, members=members, fruit=fruit)
 
 
 def budget_vs_price(spark: SparkSession, folder: str, include_all: bool = True,
                     members: bool = False, fruit: bool = False) -> DataFrame:
+    """The (budget, price) point of each line in a segment: scatter-plot data."""
     return ops.budget_vs_price(_lines(spark, folder), include_all=include_all,
                                members=members, fruit=fruit)
 
 
 def age_vs_items(spark: SparkSession, folder: str, include_all: bool = True,
                  members: bool = False, fruit: bool = False) -> DataFrame:
+    """The (age, 1) point of each line in a segment: scatter-plot data."""
     return ops.age_vs_items(_lines(spark, folder), include_all=include_all,
                             members=members, fruit=fruit)
 
 
 def customer_items_by_age(spark: SparkSession, folder: str, include_all: bool = True,
                           members: bool = False, fruit: bool = False) -> DataFrame:
+    """Item counts per (customer, age) within a segment."""
     return ops.customer_items_by_age(_lines(spark, folder), include_all=include_all,
                                      members=members, fruit=fruit)
 
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and spend per (membership, item type): the size of every segment."""
     return ops.segment_counts(_lines(spark, folder))
 
 
 def approx_customers_per_food(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per food, within about 1% relative error."""
     return ops.approx_customers_per_food(_lines(spark, folder))
 
 

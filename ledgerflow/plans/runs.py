@@ -120,6 +120,7 @@ def run_daily(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime =
 
 
 def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    """A warehouse in a new folder under the session's work root."""
     return Warehouse(spark, new_run_dir(spark, name))
 
 
@@ -128,22 +129,26 @@ def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 def daily_load_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
                    loaded: dict[str, bool] | None = None) -> DataFrame:
+    """The nightly run into a fresh warehouse; returns the run-log rows it wrote."""
     return run_daily(spark, folder, fresh_warehouse(spark, "daily_load_run"), as_of, loaded)
 
 
 def load_holders_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Load holders into a fresh holder-and-tag target (with run log and report); returns the target."""
     wh = fresh_warehouse(spark, "load_holders")
     run_windowed_load(spark, folder, wh, "holder", as_of)
     return wh.read_target(HOLDERTAGS_TARGET, HOLDERTAGS)
 
 
 def load_tags_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Load tags into a fresh holder-and-tag target; returns the target."""
     wh = fresh_warehouse(spark, "load_tags")
     run_windowed_load(spark, folder, wh, "tag", as_of)
     return wh.read_target(HOLDERTAGS_TARGET, HOLDERTAGS)
 
 
 def load_holdertags_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Load holders, then tags, into one fresh target; returns both sets of rows."""
     wh = fresh_warehouse(spark, "load_holdertags")
     run_windowed_load(spark, folder, wh, "holder", as_of)
     run_windowed_load(spark, folder, wh, "tag", as_of)
@@ -151,6 +156,7 @@ def load_holdertags_run(spark: SparkSession, folder: str, as_of: datetime = AS_O
 
 
 def load_transactions_wide_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Windowed wide load into a fresh target with a run log; returns the target."""
     wh = fresh_warehouse(spark, "load_transactions_wide")
     run_windowed_load(spark, folder, wh, "bespoke", as_of)
     return wh.read_target(WIDE_TARGET, WIDE)
@@ -158,6 +164,7 @@ def load_transactions_wide_run(spark: SparkSession, folder: str, as_of: datetime
 
 def load_transactions_narrow_run(spark: SparkSession, folder: str,
                                  department: str = "bespoke") -> DataFrame:
+    """Full narrow load into a fresh target with checkpoints; returns the target."""
     wh = fresh_warehouse(spark, "load_transactions_narrow")
     run_narrow_load(read_table(spark, folder, "switch_txns"), wh, department)
     return wh.read_target(NARROW_TARGET, NARROW)

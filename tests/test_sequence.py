@@ -98,3 +98,22 @@ def test_running_max_before_matches_brute_force(spark):
         want[i] = best
         best = vals[i] if best is None else max(best, vals[i])
     assert got == want
+
+
+def test_surrogate_ids_with_hot_creation_times(spark):
+    import datetime as dt
+
+    from ledgerflow.operators.loads import surrogate_ids
+
+    rng = random.Random(21)
+    hot = dt.datetime(2024, 1, 5, 9, 0, 0)
+    rows = []
+    for i in rng.sample(range(1, 100_000), 900):
+        pick = rng.random()
+        created = None if pick < 0.34 else hot if pick < 0.6 else dt.datetime(2023, 12, 1) + dt.timedelta(
+            minutes=rng.randint(0, 90_000))
+        rows.append((i, created))
+    df = spark.createDataFrame(rows, "id bigint, created timestamp_ntz").repartition(5)
+    got = dict((r.id, r.surrogate_id) for r in surrogate_ids(df, after=100).collect())
+    order = sorted(rows, key=lambda r: (r[1] is None, r[1] or dt.datetime.min, r[0]))
+    assert got == {r[0]: 101 + n for n, r in enumerate(order)}
