@@ -14,11 +14,33 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
+# Bytes of input per task that leaves room to sort and spill comfortably.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
+               max_partitions: int = 100_000) -> dict[str, str]:
+    """Partition settings for a job reading about ``input_bytes``.
+
+    Scan splits and shuffle partitions both aim at ``partition_bytes`` per
+    task; adaptive execution starts from that many shuffle partitions and
+    merges small ones, so a selective job does not pay for empty tasks.
+    For example 100 TB gives 100,000 initial shuffle partitions (the cap) and
+    256 MB scan splits.
+    """
+    parts = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerflow",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings."""
