@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import bookkeeping as book
 from ledgerflow.operators import loads
@@ -12,6 +13,14 @@ from ledgerflow.plans.loads import AS_OF
 from ledgerflow.sources.tables import read_table
 
 
+def _full_load_last_id(spark: SparkSession, folder: str) -> int | None:
+    """The highest id a full narrow load into an empty target gives: ids run
+    1..N over the N distinct source ids, so it is their count (None when the
+    source is empty). Counting avoids running the numbering itself."""
+    n = read_table(spark, folder, "switch_txns").agg(F.count_distinct("id")).first()[0]
+    return int(n) if n else None
+
+
 def checkpoint_get_or_init(spark: SparkSession, folder: str,
                            jobs: list[str] | None = None) -> DataFrame:
     """Each listed job's checkpoint from the bookkeeping table, 0 when it has none."""
@@ -28,8 +37,7 @@ def checkpoint_advance(spark: SparkSession, folder: str, job: str = "bespoke",
     the source, labelled with the job name, are the target.
     """
     if highest is None:
-        target = loads.narrow_rows(read_table(spark, folder, "switch_txns"), job, 0)
-        highest = book.target_high_water_mark(target, job)
+        highest = _full_load_last_id(spark, folder)
     return book.checkpoint_advance(read_table(spark, folder, "process_records"), job, highest)
 
 
@@ -62,7 +70,7 @@ def reconcile_load(spark: SparkSession, folder: str, checkpoint: int | None = No
     """
     source = read_table(spark, folder, "switch_txns")
     if checkpoint is None or before is None or after is None:
-        n = int(book.high_water_mark(loads.narrow_rows(source, "bespoke", 0)).first()[0])
+        n = _full_load_last_id(spark, folder) or 0
         checkpoint, before, after = n, n, 2 * n
     return book.reconcile_load(source, checkpoint, before, after)
 

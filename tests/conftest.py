@@ -16,7 +16,6 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
         .getOrCreate()
     )
