@@ -80,10 +80,25 @@ def py_literal(value) -> Column:
     return F.lit(value)
 
 
-def between_inclusive(col: str | Column, start: datetime, end: datetime) -> Column:
-    """``start <= col <= end``; null times are out."""
+def between_inclusive(col: str | Column, start: datetime, end: datetime,
+                      closed: str = "both") -> Column:
+    """``start <= col <= end``; null times are out.
+
+    ``closed="left"`` gives ``start <= col < end``, so windows that chain end
+    to start never hold the same row twice.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    upper = (c <= ts_literal(end)) if closed == "both" else (c < ts_literal(end))
+    if closed not in ("both", "left"):
+        raise ValueError("closed must be 'both' or 'left'")
+    return (c >= ts_literal(start)) & upper
+
+
+def to_number(col: str | Column, dtype: str = "decimal(18,2)", strict: bool = False) -> Column:
+    """Text to a number. Unreadable text gives null, or fails the job when
+    ``strict`` (a plain cast under ANSI mode)."""
     c = F.col(col) if isinstance(col, str) else col
-    return (c >= ts_literal(start)) & (c <= ts_literal(end))
+    return c.cast(dtype) if strict else c.try_cast(dtype)
 
 
 def days_before(t: datetime, days: int) -> datetime:

@@ -51,10 +51,12 @@ def label_loaded(target: DataFrame, label: str, column: str = "department") -> b
     return bool(target.where(F.col(column) == F.lit(label)).limit(1).count())
 
 
-def in_window(df: DataFrame, column: str, start: datetime, end: datetime) -> DataFrame:
-    """Rows whose time lies in [start, end]; null times are out. The bounds are
-    literals, so the filter reaches the Parquet scan."""
-    return df.where(between_inclusive(column, start, end))
+def in_window(df: DataFrame, column: str, start: datetime, end: datetime,
+              closed: str = "both") -> DataFrame:
+    """Rows whose time lies in [start, end] (or [start, end) with
+    ``closed="left"``); null times are out. The bounds are literals, so the
+    filter reaches the Parquet scan."""
+    return df.where(between_inclusive(column, start, end, closed))
 
 
 def _with_department(spec: LoadSpec, department: str) -> LoadSpec:

@@ -46,7 +46,8 @@ def start_paced_load(spark: SparkSession, stage_path: str, target: str, checkpoi
         seen = Observation(f"paced_{batch_id}_{attempt}")
         rows = (narrow_rows(batch, department, base, bounded=True)
                 .observe(seen, F.count(F.lit(1)).alias("rows")))
-        rows.write.mode("errorifexists").parquet(attempt_path(target, batch_id, attempt))
+        # A micro-batch holds at most one staged file's rows: one output file.
+        rows.coalesce(1).write.mode("errorifexists").parquet(attempt_path(target, batch_id, attempt))
         ledger.mark(batch_id, attempt, base + int(seen.get.get("rows", 0)))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

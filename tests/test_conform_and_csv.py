@@ -66,3 +66,21 @@ def test_read_typed_infers_and_uses_given_schema(spark, scratch):
                                                           StructField("budget", StringType()),
                                                           StructField("days", StringType())]))
     assert [tuple(r) for r in given.collect()] == [(1, "10", "Monday"), (2, "12.5", "3")]
+
+
+def test_to_number_and_half_open_window(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.columns import to_number
+    from ledgerflow.operators.loads import in_window
+
+    df = spark.createDataFrame([("12.50",), (" 7",), ("abc",), (None,)], "t string")
+    assert [r[0] for r in df.select(to_number("t")).collect()] == [Decimal("12.50"), Decimal("7.00"), None, None]
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    times = spark.createDataFrame([(start,), (end,), (None,)], "t timestamp_ntz")
+    assert in_window(times, "t", start, end).count() == 2
+    assert in_window(times, "t", start, end, closed="left").select(F.col("t")).collect()[0][0] == start
+    assert in_window(times, "t", start, end, closed="left").count() == 1
