@@ -78,3 +78,16 @@ def test_extract_and_merge_keep_every_row(spark, folder):
     merged = staging.merge_transactions_by_id(spark, folder)
     assert merged.count() == distinct == merged.select("id").distinct().count()
     assert staging.stream_dedup_extract(spark, folder).count() == distinct
+
+
+def test_extract_bounds_split_every_id_once(spark, folder):
+    from ledgerflow.sources.jdbc import range_predicates
+
+    bounds = staging.extract_bounds(spark, folder, ranges=16)
+    ids = [r[0] for r in duck(folder).execute("SELECT DISTINCT id FROM switch_txns").fetchall()]
+    con = duck(folder)
+    total = 0
+    for pred in range_predicates(bounds):
+        total += con.execute(f"SELECT count(*) FROM switch_txns WHERE {pred}").fetchall()[0][0]
+    assert total == con.execute("SELECT count(*) FROM switch_txns").fetchall()[0][0]
+    assert len(bounds) == 16 and len(ids) > 16
