@@ -154,6 +154,14 @@ UNPIVOT (SELECT count(id) AS id, count(phone) AS phone, count(email) AS email,
 ON COLUMNS(*) INTO NAME column_name VALUE non_null
 """
 
+RUN_LOG_APPEND_SQL = """
+SELECT rec_id, script_name, record FROM process_records
+UNION ALL
+SELECT (SELECT coalesce(max(rec_id), 0) + 1 FROM process_records), 'bespoke',
+       (SELECT count(DISTINCT id) FROM switch_txns
+        WHERE initiated BETWEEN TIMESTAMP '2024-01-01 12:00:00' AND TIMESTAMP '2024-01-31 12:00:00')
+"""
+
 RECONCILE_LOAD_SQL = """
 SELECT count(DISTINCT id) AS source_rows, 2 * count(DISTINCT id) AS accounted,
        -count(DISTINCT id) AS loss
