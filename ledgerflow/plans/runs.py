@@ -47,7 +47,8 @@ def run_narrow_load(source: DataFrame, wh: Warehouse, department: str = "bespoke
     target's highest id; in incremental mode skip source ids the target holds
     for the department; append (in files of ``batch_size`` rows when given);
     then advance the checkpoint to the department's highest id and compute
-    the loss figure against the previous checkpoint.
+    the loss figure against the previous checkpoint. The new marks come from
+    the rows as they are written, so the target is not scanned again.
     """
     records = wh.records()
     found = book.checkpoint_lookup(records, [department]).collect()
@@ -62,12 +63,13 @@ def run_narrow_load(source: DataFrame, wh: Warehouse, department: str = "bespoke
     rows = loads.incremental_rows(source, loaded, department, before)
     if batch_size:
         rows = rows.repartitionByRange("id").sortWithinPartitions("id")
-    written = wh.append(NARROW_TARGET, rows, rows_per_file=batch_size)
-    marks = wh.read_target(NARROW_TARGET, NARROW).agg(
-        F.max("id").alias("after"),
-        F.max(F.when(F.col("department") == F.lit(department), F.col("id"))).alias("highest")).first()
-    after = int(marks["after"] or 0)
-    highest = None if marks["highest"] is None else int(marks["highest"])
+    marks = wh.append_observed(NARROW_TARGET, rows, rows_per_file=batch_size, top=F.max("id"))
+    written = int(marks["rows"])
+    # New ids all lie above the target's previous highest, so the highest id
+    # written is the department's new checkpoint and the target's new mark;
+    # with nothing written both stay as they were.
+    highest = None if marks.get("top") is None else int(marks["top"])
+    after = highest if highest is not None else before
     wh.save_records(book.checkpoint_advance(wh.records(), department, highest))
     loss = book.reconcile_load(source, checkpoint, before, after)
     return LoadResult(department, written, rows, loss)

@@ -76,15 +76,23 @@ class Warehouse:
                rows_per_file: int | None = None) -> int:
         """Append ``rows`` and return how many were written, counted during the
         write itself (no second pass over the rows)."""
+        return int(self.append_observed(name, rows, partition_by, rows_per_file)["rows"])
+
+    def append_observed(self, name: str, rows: DataFrame,
+                        partition_by: tuple[str, ...] = ("department",),
+                        rows_per_file: int | None = None, **metrics) -> dict:
+        """Append ``rows``; return their count (``rows``) and any further
+        aggregates given as keyword Columns, all computed during the write."""
         seen = Observation(f"append_{name}")
-        observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"),
+                                *[c.alias(k) for k, c in metrics.items()])
         writer = observed.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(self.path(name))
-        return int(seen.get.get("rows", 0))
+        return dict(seen.get)
 
     # Bookkeeping ---------------------------------------------------------
 
