@@ -38,7 +38,13 @@ def test_approx_customers_within_five_percent(spark, folder):
 
 
 def test_paced_stream_ids_are_dense(spark, sf001):
-    out = staging.load_transactions_paced_stream(spark, sf001, last_id=10).collect()
+    from ledgerflow.plans import loads
+
+    stream = staging.load_transactions_paced_stream(spark, sf001, last_id=10)
+    batch = loads.load_transactions_narrow(spark, sf001, last_id=10)
+    assert stream.drop("id").exceptAll(batch.drop("id")).count() == 0
+    assert batch.drop("id").exceptAll(stream.drop("id")).count() == 0
+    out = stream.collect()
     ids = [r[0] for r in duck(sf001).execute("SELECT DISTINCT id FROM switch_txns").fetchall()]
     assert sorted(r.department_table_id for r in out) == sorted(ids)
     assert sorted(r.id for r in out) == list(range(11, 11 + len(ids)))
