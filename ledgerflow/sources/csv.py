@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from ledgerflow.sources.files import list_dirs
+
 CORRUPT = "_corrupt_record"
 
 # Options that make a CSV round trip exact: blanks are kept, quotes are
@@ -38,8 +40,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | None = N
 
 
 def _export_versions(spark: SparkSession, path: str) -> list[int]:
-    from ledgerflow.sources.warehouse import list_dirs
-
     names = list_dirs(spark, path)
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("export=") and n[7:].isdigit())
 

@@ -9,7 +9,6 @@ failed run leaves the previous version in place.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,36 +17,11 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.functions.columns import ts_literal
 from ledgerflow.operators.bookkeeping import RECORDS_SCHEMA, empty_records
+from ledgerflow.sources.files import list_dirs, path_exists
 
 RUN_LOG_SCHEMA = "script_name string, as_of timestamp_ntz, rows_loaded bigint"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Does ``path`` exist on its file system (local, HDFS, object store)?"""
-    return _exists(spark, path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` (none when it is missing)."""
-    return _list_dirs(spark, path)
-
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-
-
 class Warehouse:
     """Targets and job state under one root folder (local path or any Hadoop URI)."""
 
@@ -62,12 +36,12 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Has anything been written to this target yet?"""
-        return _exists(self.spark, self.path(name))
+        return path_exists(self.spark, self.path(name))
 
     def read_target(self, name: str, schema: StructType) -> DataFrame:
         """The target's rows in ``schema`` order; empty when never written."""
         path = self.path(name)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.parquet(path)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -97,7 +71,7 @@ class Warehouse:
     # Bookkeeping ---------------------------------------------------------
 
     def _versions(self) -> list[int]:
-        names = _list_dirs(self.spark, self.path("records"))
+        names = list_dirs(self.spark, self.path("records"))
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
 
     def records(self) -> DataFrame:
@@ -128,13 +102,7 @@ class Warehouse:
 
     def run_log(self) -> DataFrame:
         path = self.path("run_log")
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
 
-
-def local_root(path: str) -> str:
-    """Make a local folder for a warehouse (no-op for URIs)."""
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
