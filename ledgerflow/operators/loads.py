@@ -16,6 +16,7 @@ from ledgerflow.functions.columns import between_inclusive
 from ledgerflow.operators.conform import LoadSpec, conform
 from ledgerflow.operators.sequence import dense_ids_bounded, dense_ids_by_key
 from ledgerflow.operators.targets import HOLDER_SPEC, NARROW_SPEC, TAG_SPEC, WIDE_SPEC
+from ledgerflow.session import work_root
 
 BACKFILL_DAYS = 30
 DAILY_DAYS = 1
@@ -95,9 +96,16 @@ def incremental_rows(source: DataFrame, loaded_keys: DataFrame | None,
 
     Running it, appending the result and running again yields nothing; after a
     partial append it yields exactly the missing ids.
+
+    The numbering reads its input three times (bounds, counts, rows), so the
+    new rows (the 12 mapped columns only) are found by one anti-join and
+    checkpointed to the shared checkpoint folder, instead of joining against
+    the target on every pass. This also cuts the lineage back to the target.
     """
     if loaded_keys is not None:
-        source = not_loaded(source, loaded_keys)
+        picked = source.select(*NARROW_SPEC.source_columns)
+        work_root(source.sparkSession)
+        source = not_loaded(picked, loaded_keys).checkpoint(eager=True)
     return narrow_rows(source, department, last_id)
 
 
