@@ -97,3 +97,15 @@ def test_extract_bounds_split_every_id_once(spark, folder):
         total += con.execute(f"SELECT count(*) FROM switch_txns WHERE {pred}").fetchall()[0][0]
     assert total == con.execute("SELECT count(*) FROM switch_txns").fetchall()[0][0]
     assert len(bounds) == 16 and len(ids) > 16
+
+
+def test_source_query_runs_over_the_tables(spark, folder):
+    from tests.oracle import assert_same
+
+    assert_same(staging.source_query_extract(spark, folder), folder, staging.SOURCE_QUERY_EXTRACT_SQL)
+    asked = staging.source_query_extract(
+        spark, folder, "SELECT h.id FROM {holders} h LEFT ANTI JOIN {tags} t ON t.holderid = h.id")
+    assert_same(asked, folder, "SELECT id FROM holders WHERE id NOT IN (SELECT holderid FROM tags "
+                               "WHERE holderid IS NOT NULL)")
+    plan = staging.source_query_extract(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(issuccessful), EqualTo(issuccessful,true)]" in plan
