@@ -12,9 +12,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import between_inclusive
+from ledgerflow.functions.columns import between_inclusive, ts_literal
 from ledgerflow.operators.conform import LoadSpec, conform
-from ledgerflow.operators.sequence import dense_ids_bounded, dense_ids_by_key
+from ledgerflow.operators.sequence import (
+    dense_ids_bounded,
+    dense_ids_by_key,
+    dense_number,
+    default_parts,
+    sampled_buckets,
+)
 from ledgerflow.operators.targets import HOLDER_SPEC, NARROW_SPEC, TAG_SPEC, WIDE_SPEC
 from ledgerflow.session import work_root
 
@@ -37,8 +43,6 @@ def load_window(as_of: datetime, loaded: bool, lag_days: int = 0,
 
 def window_frame(spark, start: datetime, end: datetime) -> DataFrame:
     """The window as a one-row DataFrame (window_start, window_end)."""
-    from ledgerflow.functions.columns import ts_literal
-
     return spark.range(1).select(ts_literal(start).alias("window_start"),
                                  ts_literal(end).alias("window_end"))
 
@@ -173,8 +177,6 @@ def surrogate_ids(holders: DataFrame, after: int = 0, name: str = "surrogate_id"
     numbered inside each range, so a creation time shared by very many holders
     (null, say) is split by id rather than landing on one task.
     """
-    from ledgerflow.operators.sequence import dense_number, default_parts, sampled_buckets
-
     key = F.struct(F.col("created").isNull().alias("late"),
                    F.coalesce(F.col("created"), F.lit("1970-01-01").cast("timestamp_ntz")).alias("t"),
                    F.col("id").alias("id"))
