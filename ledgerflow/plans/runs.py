@@ -10,6 +10,7 @@ append only what is missing.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -109,15 +110,23 @@ def run_daily(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime =
               loaded: dict[str, bool] | None = None) -> DataFrame:
     """The nightly run: wide transactions, holders and tags for one ``as_of``.
 
-    A job that fails appends nothing and logs nothing; the others still run.
-    Returns the run-log rows written for this ``as_of``.
+    The transaction load and the holder-then-tag loads write different
+    targets, so they run side by side as concurrent Spark jobs; holders and
+    tags share a target and run one after the other. A job that fails
+    appends nothing and logs nothing; the others still run. Returns the
+    run-log rows written for this ``as_of``.
     """
     loaded = loaded or {}
-    for job in ("bespoke", "holder", "tag"):
-        try:
-            run_windowed_load(spark, folder, wh, job, as_of, loaded.get(job))
-        except Exception:  # one job's failure must not stop the others
-            LOG.exception("windowed load %s failed for %s; nothing appended or logged", job, as_of)
+
+    def run(jobs: tuple[str, ...]) -> None:
+        for job in jobs:
+            try:
+                run_windowed_load(spark, folder, wh, job, as_of, loaded.get(job))
+            except Exception:  # one job's failure must not stop the others
+                LOG.exception("windowed load %s failed for %s; nothing appended or logged", job, as_of)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(run, [("bespoke",), ("holder", "tag")]))
     return wh.run_log().where(F.col("as_of") == F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 

@@ -9,6 +9,7 @@ failed run leaves the previous version in place.
 
 from __future__ import annotations
 
+import threading
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +29,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Concurrent jobs of one run append to the run log one at a time.
+        self._log_lock = threading.Lock()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -98,7 +101,8 @@ class Warehouse:
         entry = self.spark.range(1).select(
             F.lit(job).alias("script_name"), ts_literal(as_of).alias("as_of"),
             F.lit(rows_loaded).cast("bigint").alias("rows_loaded"))
-        entry.coalesce(1).write.mode("append").parquet(self.path("run_log"))
+        with self._log_lock:
+            entry.coalesce(1).write.mode("append").parquet(self.path("run_log"))
 
     def run_log(self) -> DataFrame:
         path = self.path("run_log")
