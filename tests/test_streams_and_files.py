@@ -62,11 +62,16 @@ def test_budget_stream_matches_batch_after_restart(spark, scratch):
     shuffled = lines.repartition(6, F.rand(1))
     shuffled.where("line_no % 2 = 0").write.parquet(feed + "/a")
     budget.start_budget_stream(spark, feed, out, ck, files_per_trigger=2, available_now=True).awaitTermination()
+    before = sorted(tuple(r) for r in budget.over_first_budget_from_stream(spark, out, ck).collect())
+    assert budget.compact_updates(spark, out, ck) is not None
+    assert sorted(tuple(r) for r in budget.over_first_budget_from_stream(spark, out, ck).collect()) == before
     shuffled.where("line_no % 2 = 1").write.parquet(feed + "/b")
     budget.start_budget_stream(spark, feed, out, ck, files_per_trigger=2, available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in budget.over_first_budget_from_stream(spark, out, ck).collect())
     want = sorted(tuple(r) for r in ops.over_first_budget(lines).collect())
     assert got == want and got
+    budget.compact_updates(spark, out, ck)
+    assert sorted(tuple(r) for r in budget.over_first_budget_from_stream(spark, out, ck).collect()) == want
 
 
 def test_csv_import_quarantines_bad_lines(spark, scratch):
