@@ -12,12 +12,13 @@ SCHEMA = ("line_no bigint, customer_name string, food_name string, day date, "
 
 
 def feed(spark, rows):
+    """A purchase feed from rows made up for the test."""
     return spark.createDataFrame(rows, SCHEMA)
 
 
 @pytest.fixture()
 def sample(spark):
-    # Six lines: three customers, text membership flags as a CSV would carry them.
+    # Six made-up lines: three customers, text membership flags as a CSV would carry them.
     d = dt.date
     return feed(spark, [
         (1, "Alice", "Apple", d(2023, 1, 1), D(100), D(120), 30, "True", "fruit"),

@@ -17,6 +17,7 @@ AS_OF = dt.datetime(2024, 1, 31, 12, 0, 0)
 
 
 def txns(spark, ids, initiated=None):
+    # Made-up transactions: only the columns the loads need are filled.
     rows = []
     for i in ids:
         row = {f.name: None for f in SWITCH_TXNS.fields}
@@ -26,6 +27,7 @@ def txns(spark, ids, initiated=None):
 
 
 def holders(spark, created):
+    # Made-up holders with made-up phone numbers.
     rows = []
     for i, c in enumerate(created):
         row = {f.name: None for f in HOLDERS.fields}

@@ -16,6 +16,7 @@ from ledgerflow.streaming import budget, dedup, paced
 
 
 def txns(spark, ids):
+    # Made-up transactions: only id, merchant and reference are filled.
     rows = []
     for i in ids:
         row = {f.name: None for f in SWITCH_TXNS.fields}
