@@ -126,3 +126,34 @@ def test_approx_customers_within_five_percent(spark):
             for i in range(12_000)]
     got = {r.food_name: r.customers for r in ops.approx_customers_per_food(feed(spark, rows)).collect()}
     assert abs(got["Apple"] - 1500) <= 75 and abs(got["Kale"] - 1500) <= 75
+
+
+def test_budget_csv_end_to_end(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ledgerflow.operators.conform import rename_by_map
+    from ledgerflow.sources.csv import read_csv_typed
+
+    # Made-up feed in the shape of a small budget export: a blank in a header
+    # name, weekday names for days, CRLF line ends.
+    text = ("customer name,food,day,budget,spending\r\n"
+            "Alice,apple,Monday,10,4\r\nAlice,banana,Tuesday,10,5\r\nAlice,carrot,Monday,10,3\r\n"
+            "Bob,pear,Monday,15,7\r\nBob,plum,Tuesday,15,7\r\nBob,pear,Wednesday,15,7\r\n"
+            "Charlie,kale,Friday,20,30\r\nDora,fig,Friday,50,5\r\n")
+    path = os.path.join(scratch, "budget.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write(text)
+    raw = read_csv_typed(spark, path)
+    lines = (rename_by_map(raw, {"customer name": "customer_name", "food": "food_name", "spending": "price"})
+             .withColumn("line_no", F.monotonically_increasing_id())
+             .withColumn("budget", F.col("budget").cast("decimal(18,2)"))
+             .withColumn("price", F.col("price").cast("decimal(18,2)")))
+    foods = {r.customer_name: r.foods for r in ops.distinct_foods(lines, "Alice").collect()}
+    assert foods == {"Alice": ["apple", "banana", "carrot"]}
+    days = {r.customer_name: r.days for r in ops.distinct_days(lines, "Bob").collect()}
+    assert days == {"Bob": ["Monday", "Tuesday", "Wednesday"]}
+    over = sorted((r.customer_name, int(r.total_spent), int(r.budget)) for r in ops.over_budget(lines).collect())
+    assert over == [("Alice", 12, 10), ("Bob", 21, 15), ("Charlie", 30, 20)]
+    assert ops.distinct_foods(lines, "David").count() == 0
