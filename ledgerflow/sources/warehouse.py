@@ -42,12 +42,15 @@ class Warehouse:
         return path_exists(self.spark, self.path(name))
 
     def read_target(self, name: str, schema: StructType) -> DataFrame:
-        """The target's rows in ``schema`` order; empty when never written."""
+        """The target's rows in ``schema`` order; empty when never written.
+
+        Read with the declared schema, so a partition label that looks like a
+        number (``007``) stays text instead of being inferred as one.
+        """
         path = self.path(name)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(path)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def append(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ("department",),
                rows_per_file: int | None = None) -> int:

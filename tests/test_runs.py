@@ -152,3 +152,10 @@ def test_checkpoint_get_or_init_and_run_log(spark):
     advanced = book.checkpoint_advance(records, "bespoke", 42).collect()
     assert sorted(tuple(r) for r in advanced) == [(1, "bespoke", 42), (2, "bespoke", 42), (3, "holder ", 1)]
     assert book.checkpoint_advance(records, "bespoke", None).count() == 3
+
+
+def test_numeric_looking_label_stays_text(spark, wh):
+    runs.run_narrow_load(txns(spark, [1, 2]), wh, department="007")
+    target = wh.read_target(runs.NARROW_TARGET, NARROW)
+    assert {r.department for r in target.collect()} == {"007"}
+    assert {r.script_name: r.record for r in wh.records().collect()} == {"007": 2}
