@@ -1,0 +1,35 @@
+"""Dropping rare whole-row copies without shuffling every row.
+
+Staged extracts overlap, so a few rows appear twice, identical in every
+column. ``distinct()`` would remove them but shuffles every full row to do
+so. Here only the keys are aggregated to find the repeated ones; when their
+number is under a checked bound, that key list is broadcast, rows with
+other keys pass through where they are, and only the repeated keys' rows
+are de-duplicated. Beyond the bound the plain ``distinct()`` is used.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Repeated keys broadcast at most: 2 million bigint keys are about 16 MB.
+BROADCAST_KEYS_MAX = 2_000_000
+
+
+def drop_copies(df: DataFrame, key: str, broadcast_max: int = BROADCAST_KEYS_MAX) -> DataFrame:
+    """``df`` with each set of identical rows sharing ``key`` reduced to one.
+
+    Rows that share a key must be whole copies (as staged extracts promise).
+    """
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > 1).select(key))
+    found = repeated.count()
+    if found == 0:
+        return df
+    if found > broadcast_max:
+        return df.distinct()
+    keys = F.broadcast(repeated)
+    single = df.join(keys, key, "left_anti")
+    copied = df.join(keys, key, "left_semi").distinct()
+    return single.unionByName(copied)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import between_inclusive, ts_literal
 from ledgerflow.operators.conform import LoadSpec, conform
+from ledgerflow.operators.dedup import drop_copies
 from ledgerflow.operators.sequence import (
     dense_ids_bounded,
     dense_ids_by_key,
@@ -136,12 +137,11 @@ def wide_rows(source: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Transactions initiated in [start, end] in the 86-column wide shape.
 
     The window is applied to the raw timestamp before any formatting, so it is
-    pushed into the scan. Copies of a row load once: copies are identical in
-    every column, so a plain ``distinct`` removes them, which runs as a
-    buffer-free hash aggregate (keeping one row per key with ``first()`` over
-    63 text columns would force a sort-based aggregate).
+    pushed into the scan. Copies of a row load once; they are found by their
+    id alone, so the window's full rows are not shuffled (see
+    ``operators.dedup``).
     """
-    picked = in_window(source, "initiated", start, end).distinct()
+    picked = drop_copies(in_window(source, "initiated", start, end), WIDE_SPEC.key)
     return conform(picked, WIDE_SPEC)
 
 

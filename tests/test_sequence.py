@@ -117,3 +117,15 @@ def test_surrogate_ids_with_hot_creation_times(spark):
     got = dict((r.id, r.surrogate_id) for r in surrogate_ids(df, after=100).collect())
     order = sorted(rows, key=lambda r: (r[1] is None, r[1] or dt.datetime.min, r[0]))
     assert got == {r[0]: 101 + n for n, r in enumerate(order)}
+
+
+@pytest.mark.parametrize("bound", [0, 10])
+def test_drop_copies_keeps_one_of_each(spark, bound):
+    from ledgerflow.operators.dedup import drop_copies
+
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "c"), (3, "c")]
+    df = spark.createDataFrame(rows, "id bigint, v string").repartition(3)
+    assert sorted(tuple(r) for r in drop_copies(df, "id", broadcast_max=bound).collect()) == [
+        (1, "a"), (2, "b"), (3, "c")]
+    clean = spark.createDataFrame([(5, "x")], "id bigint, v string")
+    assert drop_copies(clean, "id").collect() == clean.collect()
