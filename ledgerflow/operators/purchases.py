@@ -108,8 +108,10 @@ def over_budget(lines: DataFrame) -> DataFrame:
 
     One row per (customer, distinct non-null budget) with total > budget. The
     plan reads the feed once: a map-side combined sum per (customer, budget),
-    then a window over each customer's few budgets gives the total, so no
-    join and no second scan is needed.
+    then a window over each customer's budgets gives the total, so no join
+    and no second scan is needed. The window holds one row per distinct
+    budget amount of a customer, not per line, so a very frequent customer
+    does not make a large window partition.
     """
     per_budget = (named(lines).groupBy("customer_name", "budget")
                   .agg(F.sum("price").alias("_part")))
