@@ -33,7 +33,21 @@ def for_customer(lines: DataFrame, customer: str | None) -> DataFrame:
     return lines
 
 
-def total_spent(price: str = "price") -> Column:
+def spend(lines: DataFrame, price: str = "price") -> Column:
+    """A price as money to sum: NaN (possible in float feeds) counts as
+    missing, since Spark ranks NaN above every number."""
+    c = F.col(price)
+    if lines.schema[price].dataType.typeName() in ("double", "float"):
+        return F.when(F.isnan(c), F.lit(None)).otherwise(c)
+    return c
+
+
+def first_budget_source(lines: DataFrame) -> Column:
+    """The budget column, or 0 for a feed that states no budgets at all."""
+    return F.col("budget") if "budget" in lines.columns else F.lit(0).cast("decimal(18,2)")
+
+
+def total_spent(price: str | Column = "price") -> Column:
     """Exact sum of non-null prices; 0 when there are none."""
     return F.coalesce(F.sum(price), F.lit(0)).cast(TOTAL)
 
@@ -114,7 +128,7 @@ def over_budget(lines: DataFrame) -> DataFrame:
     does not make a large window partition.
     """
     per_budget = (named(lines).groupBy("customer_name", "budget")
-                  .agg(F.sum("price").alias("_part")))
+                  .agg(F.sum(spend(lines)).alias("_part")))
     totals = per_budget.withColumn(
         "total_spent",
         F.coalesce(F.sum("_part").over(Window.partitionBy("customer_name")), F.lit(0)).cast(TOTAL))
@@ -126,10 +140,12 @@ def over_first_budget(lines: DataFrame, order: str = "line_no") -> DataFrame:
     """Customers whose total spend exceeds the budget on their first line.
 
     One aggregation: the sum and ``min_by(budget, line_no)`` both combine
-    map-side. Customers whose first budget is null are left out.
+    map-side. Customers whose first budget is null are left out; a feed
+    with no budget column counts every first budget as 0.
     """
     agg = (named(lines).groupBy("customer_name")
-           .agg(F.min_by("budget", order).alias("budget"), total_spent().alias("total_spent")))
+           .agg(F.min_by(first_budget_source(lines), F.col(order)).alias("budget"),
+                total_spent(spend(lines)).alias("total_spent")))
     return agg.where(F.col("budget").isNotNull() & (F.col("total_spent") > F.col("budget")))
 
 
@@ -137,7 +153,7 @@ def customer_spend_summary(lines: DataFrame, order: str = "line_no") -> DataFram
     """One profile row per customer."""
     agg = named(lines).groupBy("customer_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        total_spent().alias("total_spent"),
+        total_spent(spend(lines)).alias("total_spent"),
         F.count_distinct("food_name").alias("distinct_foods"),
         F.count_distinct("day").alias("distinct_days"),
         F.min_by("budget", order).alias("first_budget"),
@@ -171,7 +187,7 @@ def customer_items_by_age(lines: DataFrame, **seg) -> DataFrame:
 def segment_counts(lines: DataFrame) -> DataFrame:
     """Lines and spend for each (membership, item type) combination."""
     return (lines.groupBy(member_flag("is_member").alias("member"), F.col("item_type"))
-            .agg(F.count(F.lit(1)).alias("lines"), total_spent().alias("total_price")))
+            .agg(F.count(F.lit(1)).alias("lines"), total_spent(spend(lines)).alias("total_price")))
 
 
 def approx_customers_per_food(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

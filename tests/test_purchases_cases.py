@@ -157,3 +157,35 @@ def test_budget_csv_end_to_end(spark, scratch):
     over = sorted((r.customer_name, int(r.total_spent), int(r.budget)) for r in ops.over_budget(lines).collect())
     assert over == [("Alice", 12, 10), ("Bob", 21, 15), ("Charlie", 30, 20)]
     assert ops.distinct_foods(lines, "David").count() == 0
+
+
+def test_no_budget_column_and_nan_spend(spark):
+    rows = [(1, "Ann", 3.0), (2, "Ann", float("nan")), (3, "Ben", float("nan")), (4, "Cy", 0.0)]
+    lines = spark.createDataFrame(rows, "line_no bigint, customer_name string, price double")
+    got = sorted((r.customer_name, r.budget, r.total_spent) for r in ops.over_first_budget(lines).collect())
+    # No budget column: every first budget is 0; NaN spend is missing, not "over".
+    assert got == [("Ann", D(0), D(3))]
+
+
+@pytest.mark.parametrize("include_all", [True, False])
+@pytest.mark.parametrize("members", [True, False])
+@pytest.mark.parametrize("fruit", [True, False])
+def test_all_segment_flag_combinations(spark, include_all, members, fruit):
+    d = dt.date(2024, 1, 1)
+    flags = ["True", "False", "no", "yes ", "", None, "1", "0"]
+    types = ["fruit", "vegetable", "Fruit", "fruit ", None, "fruit", "grain", "fruit"]
+    lines = feed(spark, [(i, "C", "F", d, D(1), D(1), 1, f, t) for i, (f, t) in enumerate(zip(flags, types))])
+    got = sorted(r.line_no for r in ops.segment(lines, include_all=include_all, members=members,
+                                                 fruit=fruit).collect())
+
+    def keep(f, t):
+        if include_all:
+            return True
+        ok = True
+        if members:
+            ok = ok and f is not None and f.strip().lower() in ("true", "yes", "1")
+        if fruit:
+            ok = ok and t == "fruit"
+        return ok
+
+    assert got == [i for i, (f, t) in enumerate(zip(flags, types)) if keep(f, t)]
