@@ -34,10 +34,15 @@ HOLDERTAGS_TARGET = "holdertags"
 
 @dataclass
 class LoadResult:
+    """What a run appended, with its report: the loss figure for narrow
+    loads, per-column non-null counts for windowed loads, and for the wide
+    transaction load also the backlog it leaves behind. Reports are lazy."""
+
     job: str
     rows_loaded: int
     rows: DataFrame
     report: DataFrame | None = None
+    backlog: DataFrame | None = None
 
 
 def run_narrow_load(source: DataFrame, wh: Warehouse, department: str = "bespoke",
@@ -93,8 +98,11 @@ def run_windowed_load(spark: SparkSession, folder: str, wh: Warehouse, job: str,
             loaded = wh.has(target_name) and loads.label_loaded(wh.read_target(target_name, schema), job)
         window = loads.load_window(as_of, loaded, LAG_DAYS[job])
     start, end = window
+    backlog = None
     if job == "bespoke":
-        rows = loads.wide_rows(read_table(spark, folder, "switch_txns"), start, end)
+        source = read_table(spark, folder, "switch_txns")
+        rows = loads.wide_rows(source, start, end)
+        backlog = book.load_backlog(source, start, end)
     elif job == "holder":
         rows = loads.holder_rows(read_table(spark, folder, "holders"), start, end, skip_ids)
     elif job == "tag":
@@ -103,7 +111,7 @@ def run_windowed_load(spark: SparkSession, folder: str, wh: Warehouse, job: str,
         raise ValueError(f"unknown windowed job {job!r}")
     written = wh.append(target_name, rows)
     wh.log_run(job, as_of, written)
-    return LoadResult(job, written, rows, book.non_null_counts(rows))
+    return LoadResult(job, written, rows, book.non_null_counts(rows), backlog)
 
 
 def run_daily(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime = AS_OF,

@@ -159,3 +159,13 @@ def test_numeric_looking_label_stays_text(spark, wh):
     target = wh.read_target(runs.NARROW_TARGET, NARROW)
     assert {r.department for r in target.collect()} == {"007"}
     assert {r.script_name: r.record for r in wh.records().collect()} == {"007": 2}
+
+
+def test_wide_run_reports_backlog(spark, wh, scratch):
+    folder = os.path.join(scratch, "src")
+    inside, outside = AS_OF - dt.timedelta(days=2), AS_OF - dt.timedelta(days=90)
+    txns(spark, [1, 2], inside).unionByName(txns(spark, [3], outside)).unionByName(txns(spark, [4])) \
+        .write.parquet(os.path.join(folder, "switch_txns.parquet"))
+    result = runs.run_windowed_load(spark, folder, wh, "bespoke", AS_OF)
+    assert result.rows_loaded == 2
+    assert tuple(result.backlog.first()) == (4, 2, 2)
