@@ -83,3 +83,19 @@ def append_table(df: DataFrame, conn: Connection, table: str, batch_size: int =
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.save()
+
+
+def high_water_mark_sql(table: str, column: str = "id", group_by: str | None = None) -> str:
+    """The statement that asks the database for the highest id (0 when the
+    table is empty), per ``group_by`` value when given."""
+    if group_by:
+        return (f"SELECT {group_by}, MAX({column}) AS last_id, COUNT(DISTINCT {column}) AS rows "
+                f"FROM {table} GROUP BY {group_by}")
+    return f"SELECT COALESCE(MAX({column}), 0) AS last_id FROM {table}"
+
+
+def read_high_water_mark(spark: SparkSession, conn: Connection, table: str, column: str = "id",
+                         group_by: str | None = None) -> DataFrame:
+    """The high-water mark computed by the database itself: only the
+    aggregate crosses the connection, never the table's rows."""
+    return read_query(spark, conn, high_water_mark_sql(table, column, group_by))

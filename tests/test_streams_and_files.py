@@ -148,3 +148,12 @@ def test_replayed_batch_is_read_once(spark, scratch):
     got = read_committed(spark, out, ledger, rows.schema)
     assert sorted(r.id for r in got.collect()) == [1, 2]
     assert ledger.value_before(1, 0) == 2 and ledger.value_before(0, 7) == 7
+
+
+def test_high_water_mark_statements():
+    from ledgerflow.sources.jdbc import high_water_mark_sql
+
+    assert high_water_mark_sql("switch.transactions") == \
+        "SELECT COALESCE(MAX(id), 0) AS last_id FROM switch.transactions"
+    assert high_water_mark_sql("t", "id", "institution") == \
+        "SELECT institution, MAX(id) AS last_id, COUNT(DISTINCT id) AS rows FROM t GROUP BY institution"
