@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,8 +70,9 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the work root for one run of a job."""
-    path = f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unused folder path under the work root for one run of a job.
+
+    Nothing is created here: Spark's writers and the Hadoop file system make
+    folders as they write, on any file system the root names.
+    """
+    return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"

@@ -1,7 +1,5 @@
 """Session helpers: the shared work folder and partition sizing."""
 
-import os
-
 from ledgerflow.session import new_run_dir, sized_conf, work_root
 
 
@@ -9,7 +7,7 @@ def test_work_root_is_the_checkpoint_folder(spark):
     root = work_root(spark)
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
-    assert a != b and a.startswith(root) and os.path.isdir(a)
+    assert a != b and a.startswith(root + "/job/")
 
 
 def test_sized_conf_scales_with_input():
