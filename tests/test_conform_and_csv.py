@@ -84,3 +84,18 @@ def test_to_number_and_half_open_window(spark):
     assert in_window(times, "t", start, end).count() == 2
     assert in_window(times, "t", start, end, closed="left").select(F.col("t")).collect()[0][0] == start
     assert in_window(times, "t", start, end, closed="left").count() == 1
+
+
+def test_phone_forms_are_one_number(spark):
+    from ledgerflow.functions.columns import phone_normal_form
+    from ledgerflow.operators.audits import holder_phone_duplicates
+
+    # Made-up phone numbers in the local, international and spaced forms.
+    rows = [(1, "+234 803 123 4567"), (2, "08031234567"), (3, "0803 123 4567"), (4, "0803-999-0000"),
+            (5, None), (6, " - "), (7, "2348039990000")]
+    df = spark.createDataFrame(rows, "id bigint, phone string")
+    forms = dict(df.select("id", phone_normal_form("phone")).collect())
+    assert forms[1] == forms[2] == forms[3] == "08031234567"
+    assert forms[5] is None and forms[6] == ""
+    got = sorted((r.phone, r.holders, r.holder_ids) for r in holder_phone_duplicates(df).collect())
+    assert got == [("08031234567", 3, [1, 2, 3]), ("08039990000", 2, [4, 7])]
