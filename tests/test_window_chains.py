@@ -52,3 +52,16 @@ def test_run_sequence_matches_brute_force(spark):
             total += n
             want.append((a, start, n, total))
         assert got == want
+
+
+def test_late_transactions_threshold(spark):
+    from ledgerflow.operators.audits import late_transactions
+
+    base = dt.datetime(2024, 1, 10, 0, 0, 0)
+    # id order is arrival order; made-up initiated times.
+    times = [base, base + 5 * DAY, base + 4 * DAY, base + 4 * DAY - dt.timedelta(seconds=1),
+             None, base + 3 * DAY + dt.timedelta(milliseconds=500), base + 6 * DAY]
+    got = {r.id: r.lateness_seconds for r in late_transactions(txns(spark, times)).collect()}
+    # id 3 is exactly one day behind (not late); id 4 one second more; id 6
+    # two days minus half a second, rounded down.
+    assert got == {4: 86_401, 6: 2 * 86_400 - 1}
