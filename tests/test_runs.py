@@ -169,3 +169,12 @@ def test_wide_run_reports_backlog(spark, wh, scratch):
     result = runs.run_windowed_load(spark, folder, wh, "bespoke", AS_OF)
     assert result.rows_loaded == 2
     assert tuple(result.backlog.first()) == (4, 2, 2)
+
+
+def test_checkpoint_from_target_two_departments(spark):
+    first = loads.narrow_rows(txns(spark, [5, 6, 6, 9]), "bespoke", 0)
+    second = loads.narrow_rows(txns(spark, [5, 7]), "other", 3)
+    got = sorted(tuple(r) for r in book.checkpoint_from_target(first.unionByName(second)).collect())
+    assert got == [("bespoke", 3, 3), ("other", 5, 2)]
+    empty = spark.createDataFrame([], NARROW)
+    assert book.checkpoint_from_target(empty).count() == 0
