@@ -47,9 +47,10 @@ def resolve(job: str):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ledgerflow", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job")
+    parser.add_argument("job", help="<module>.<function> in ledgerflow.plans, e.g. purchases.over_budget")
     parser.add_argument("folder", help="folder holding one Parquet table per source")
-    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job parameter; repeat for several")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, for example local[8]")
