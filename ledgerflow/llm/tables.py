@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ledgerflow.session import new_run_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    Later steps neither repeat its work nor lose it with an executor, and
+    Spark knows the table's real size when it plans the next join.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
