@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, packing, quality, secret_scan, simhash
+from ledgerflow.llm import decontamination, main_text, packing, quality, secret_scan, simhash
+from ledgerflow.llm.url_filter import Rule, judge_urls
 from ledgerflow.sources.tables import read_table
 
+URL_RULES = [
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+# Words in host names of advertising, adult, gambling and link-farm sites.
+UNWANTED_HOSTS = "ads-|adult|bets|casino|pills|spam"
+
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts, language distances and the verdict for each document."""
@@ -44,3 +55,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(read_table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "source")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page and its length."""
+    texts = main_text.main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which page addresses to crawl, by fixed rules and the unwanted hosts among them."""
+    pages = read_table(spark, folder, "pages")
+    hosts = pages.select(main_text.url_host("url").alias("host"))
+    return judge_urls(pages, URL_RULES, hosts.filter(F.col("host").rlike(UNWANTED_HOSTS)))

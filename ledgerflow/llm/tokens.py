@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,69 +18,90 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 1_500_000
-BATCH_BYTES = 4 << 20
+KNOWN_WORDS = 1_000_000
+BATCH_BYTES = 8 << 20
 
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder`` (default: the one TOKENIZER_DIR names)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
+# Byte-level vocabularies spell each byte as a letter: printable ones as
+# themselves, the rest as the letters from U+0100 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
+
 
 class WordTokenizer:
     """Ids of texts, with a bounded memory of encoded words."""
 
+    MARKS = {"": 0, ".": 1, ",": 2}
+
     def __init__(self, path: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(path)
+        # For words that need neither normalizing nor splitting.
+        self.plain = Tokenizer(self.tokenizer.model)
         self.end_id = end_id
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        # Entry 0 is the empty word, entry 1 the end of a document.
-        self.starts, self.lengths = np.array([0, 0]), np.array([0, 1])
-        self.ids = np.array([self.end_id], np.uint32)
-        self._learn([".", ","])
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = [code.ids for code in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.known: dict[str, int] = {}
+        self.bodies: dict[str, int] = {}
+        # Entry 0 is empty, 1 and 2 are the marks, 3 ends a document.
+        marks = [self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in self.MARKS]
+        self.ids = np.array([*chain(*marks), self.end_id], np.uint32)
+        self.lengths = np.array([*map(len, marks), 1])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def _encode_bodies(self, tokenizer: Tokenizer, bodies: list[str]) -> None:
+        encoded = [code.ids for code in tokenizer.encode_batch_fast(bodies, add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        first = len(self.ids) + np.cumsum(lengths) - lengths
-        for place, word in enumerate(words, len(self.lengths)):
-            self.places[word] = place
-        self.starts, self.lengths = np.append(self.starts, first), np.append(self.lengths, lengths)
-        self.ids = np.concatenate([self.ids, *[np.array(ids, np.uint32) for ids in encoded]]) if encoded else self.ids
+        self.bodies.update(zip(bodies, range(len(self.lengths), len(self.lengths) + len(bodies))))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.append(self.lengths, lengths)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum()))
 
-    @staticmethod
-    def _split(word: str) -> tuple[str, str]:
-        """The part that decides the ids, and a final full stop or comma.
+    def _learn(self, words: np.ndarray) -> None:
+        """Remember ``words``; each is a body and a final full stop, comma or nothing.
 
-        Plain letters give the same ids in either case, and a mark after
+        Western letters give the same ids in either case, and a mark after
         them is always a token of its own.
         """
-        if word[-1:] in (".", ",") and word[:-1].isascii() and word[:-1].isalpha():
-            return word[:-1].lower(), word[-1]
-        return (word.lower(), "") if word.isascii() and word.isalpha() else (word, "")
+        parts, plain, other = [], {}, {}
+        for word in words:
+            body, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+            if body.isalpha() and max(body) < "\u0100":
+                body, new = body.lower(), plain
+                if not body.isascii():
+                    body = body.encode().decode("latin-1").translate(BYTE_LETTERS)
+            else:
+                body, mark, new = word, "", other
+            parts.append((body, mark))
+            if body not in self.bodies:
+                new[body] = None
+        self._encode_bodies(self.plain, list(plain))
+        self._encode_bodies(self.tokenizer, list(other))
+        self.known.update((word, 3 * self.bodies[body] + self.MARKS[mark]) for word, (body, mark) in zip(words, parts))
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Two entries per word of ``texts`` (body and mark), and each text's number of words."""
         lists = pc.ascii_split_whitespace(texts)
         coded = lists.flatten().dictionary_encode()
-        parts = [self._split(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
-        new = list(dict.fromkeys(body for body, _ in parts if body not in self.places))
-        if len(self.places) + len(new) > KNOWN_WORDS:
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        codes = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = codes < 0
+        if len(self.known) + new.sum() > KNOWN_WORDS:
             self._forget()
-            new = list(dict.fromkeys(body for body, _ in parts if body not in self.places))
-        self._learn(new)
-        known = np.array([(self.places[body], self.places[mark] if mark else 0) for body, mark in parts],
-                         np.int64).reshape(-1, 2)
-        return known[coded.indices.to_numpy()], pc.list_value_length(lists).to_numpy()
+            new[:] = True
+        self._learn(words[new])
+        codes[new] = np.fromiter(map(self.known.get, words[new]), np.int64, new.sum())
+        return np.stack(np.divmod(codes, 3), axis=1)[coded.indices.to_numpy()], pc.list_value_length(lists).to_numpy()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text with the end id after them; null reads as empty."""
         texts = texts.fill_null("")
         entries, words = self._words(texts)
-        entries = np.insert(entries, np.cumsum(words), (1, 0), axis=0).ravel()
+        entries = np.insert(entries, np.cumsum(words), (3, 0), axis=0).ravel()
         lengths = self.lengths[entries]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.starts[entries] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
