@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, main_text, packing, quality, secret_scan, simhash
+from ledgerflow.llm import decontamination, lm_scoring, main_text, packing, pseudonyms, quality, secret_scan, simhash, toxicity
 from ledgerflow.llm.url_filter import Rule, judge_urls
 from ledgerflow.sources.tables import read_table
 
@@ -68,3 +68,30 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     hosts = pages.select(main_text.url_host("url").alias("host"))
     return judge_urls(pages, URL_RULES, hosts.filter(F.col("host").rlike(UNWANTED_HOSTS)))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal numbers and dates replaced.
+
+    Set ``spark.ledgerflow.pseudonymKey`` to a secret of your own: whoever
+    knows the key can link pseudonyms back. The default is for trials.
+    """
+    key = spark.conf.get("spark.ledgerflow.pseudonymKey", "trial")
+    return pseudonyms.pseudonymised(read_table(spark, folder, "documents"), key)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document; a fifth of the labels is held out of training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.train(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, docs).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document reads like those labelled as good, per token."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    good = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    known = docs.select("doc_id", "text").join(good, "doc_id", "left")
+    return lm_scoring.cross_entropy_difference(known, F.col("quality") == 1)
