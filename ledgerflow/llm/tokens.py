@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import batched, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 1_000_000
-BATCH_BYTES = 8 << 20
+KNOWN_WORDS = 700_000
+WORDS_AT_ONCE = 16_384
+BATCH_BYTES = 4 << 20
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -54,12 +55,15 @@ class WordTokenizer:
         self.starts = np.cumsum(self.lengths) - self.lengths
 
     def _encode_bodies(self, tokenizer: Tokenizer, bodies: list[str]) -> None:
-        encoded = [code.ids for code in tokenizer.encode_batch_fast(bodies, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids, lengths = [self.ids], np.zeros(0, np.int64)
+        for few in batched(bodies, WORDS_AT_ONCE):
+            encoded = [code.ids for code in tokenizer.encode_batch_fast(list(few), add_special_tokens=False)]
+            lengths = np.append(lengths, np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
         self.bodies.update(zip(bodies, range(len(self.lengths), len(self.lengths) + len(bodies))))
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
         self.lengths = np.append(self.lengths, lengths)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum()))
+        self.ids = np.concatenate(ids)
 
     def _learn(self, words: np.ndarray) -> None:
         """Remember ``words``; each is a body and a final full stop, comma or nothing.
