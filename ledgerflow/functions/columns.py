@@ -3,8 +3,7 @@ so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +13,6 @@ MEMBER_TRUE = ("true", "yes", "1")
 MEMBER_FALSE = ("false", "no", "0", "")
 
 # Format of times written as text into the warehouse targets.
-TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
-DATE_TEXT = "yyyy-MM-dd"
 
 
 def member_flag(col: str | Column = "is_member") -> Column:
@@ -54,12 +51,25 @@ def phone_normal_form(col: str | Column) -> Column:
 
 
 def time_text(col: str | Column) -> Column:
-    """A timestamp as 'yyyy-MM-dd HH:mm:ss' text; null stays null."""
-    return F.date_format(F.col(col) if isinstance(col, str) else col, TIME_TEXT)
+    """A timestamp without zone as 'yyyy-MM-dd HH:mm:ss' text; null stays null.
+
+    Cut from the value's own text, so no session time zone can shift it.
+    """
+    return F.substring((F.col(col) if isinstance(col, str) else col).cast("string"), 1, 19)
+
+
+def whole_seconds(col: str | Column) -> Column:
+    """A timestamp without zone cut to the second, in any session time zone."""
+    return time_text(col).cast("timestamp_ntz")
 
 
 def date_text(col: str | Column) -> Column:
-    return F.date_format(F.col(col) if isinstance(col, str) else col, DATE_TEXT)
+    return (F.col(col) if isinstance(col, str) else col).cast("date").cast("string")
+
+
+def to_time(col: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Text to a timestamp without zone; text that doesn't fit fails the job."""
+    return F.to_timestamp_ntz(F.col(col) if isinstance(col, str) else col, F.lit(pattern))
 
 
 def ts_literal(value: datetime) -> Column:
@@ -71,15 +81,6 @@ def ts_literal(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def py_literal(value) -> Column:
-    """A literal for a value collected from Spark, keeping its type exactly."""
-    if isinstance(value, datetime):
-        return ts_literal(value)
-    if isinstance(value, tuple):
-        return F.struct(*[py_literal(v) for v in value])
-    return F.lit(value)
-
-
 def between_inclusive(col: str | Column, start: datetime, end: datetime,
                       closed: str = "both") -> Column:
     """``start <= col <= end``; null times are out.
@@ -99,29 +100,3 @@ def to_number(col: str | Column, dtype: str = "decimal(18,2)", strict: bool = Fa
     ``strict`` (a plain cast under ANSI mode)."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast(dtype) if strict else c.try_cast(dtype)
-
-
-def days_before(t: datetime, days: int) -> datetime:
-    return t - timedelta(days=days)
-
-
-def bucket_of(key: Column, bounds: Sequence) -> Column:
-    """Index of the range ``key`` falls in, for sorted, distinct upper bounds.
-
-    Bucket ``i`` holds keys in ``(bounds[i-1], bounds[i]]``; keys above the last
-    bound go to bucket ``len(bounds)``. The expression is a balanced tree of
-    comparisons against literals (a binary search), so it costs
-    ``log2(len(bounds))`` comparisons per row and needs no join.
-    """
-    bounds = list(bounds)
-
-    def build(lo: int, hi: int) -> Column:
-        # Answer lies in [lo, hi]: the number of bounds below key, restricted.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    if not bounds:
-        return F.lit(0)
-    return build(0, len(bounds))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.functions.columns import date_text, time_text
+from ledgerflow.functions.columns import date_text, time_text, whole_seconds
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def _source_value(spec: LoadSpec, column: str) -> Column:
     if column in spec.date_text:
         return date_text(c)
     if column in spec.time_floor:
-        return F.date_trunc("second", c)
+        return whole_seconds(c)
     return c
 
 

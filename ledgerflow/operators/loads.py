@@ -14,16 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import between_inclusive, ts_literal
 from ledgerflow.operators.conform import LoadSpec, conform
-from ledgerflow.operators.dedup import drop_copies
-from ledgerflow.operators.sequence import (
-    dense_ids_bounded,
-    dense_ids_by_key,
-    dense_number,
-    default_parts,
-    sampled_buckets,
-)
+from ledgerflow.operators.sequence import dense_ids_bounded, dense_ids_by_key, dense_number
 from ledgerflow.operators.targets import HOLDER_SPEC, NARROW_SPEC, TAG_SPEC, WIDE_SPEC
-from ledgerflow.session import work_root
+from ledgerflow.sources.saved import saved
 
 BACKFILL_DAYS = 30
 DAILY_DAYS = 1
@@ -102,15 +95,12 @@ def incremental_rows(source: DataFrame, loaded_keys: DataFrame | None,
     Running it, appending the result and running again yields nothing; after a
     partial append it yields exactly the missing ids.
 
-    The numbering reads its input three times (bounds, counts, rows), so the
-    new rows (the 12 mapped columns only) are found by one anti-join and
-    checkpointed to the shared checkpoint folder, instead of joining against
-    the target on every pass. This also cuts the lineage back to the target.
+    The numbering reads its input twice (a sample for the ranges, then the
+    rows), so the new rows (the mapped columns only) are found by one
+    anti-join and stored, instead of joining against the target each time.
     """
     if loaded_keys is not None:
-        picked = source.select(*NARROW_SPEC.source_columns)
-        work_root(source.sparkSession)
-        source = not_loaded(picked, loaded_keys).checkpoint(eager=True)
+        source = saved(not_loaded(source.select(*NARROW_SPEC.source_columns), loaded_keys), "new-transactions")
     return narrow_rows(source, department, last_id)
 
 
@@ -137,11 +127,10 @@ def wide_rows(source: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Transactions initiated in [start, end] in the 86-column wide shape.
 
     The window is applied to the raw timestamp before any formatting, so it is
-    pushed into the scan. Copies of a row load once; they are found by their
-    id alone, so the window's full rows are not shuffled (see
-    ``operators.dedup``).
+    pushed into the scan, and only the mapped columns are read. Copies of a
+    row load once.
     """
-    picked = drop_copies(in_window(source, "initiated", start, end), WIDE_SPEC.key)
+    picked = in_window(source, "initiated", start, end).select(*WIDE_SPEC.source_columns).distinct()
     return conform(picked, WIDE_SPEC)
 
 
@@ -173,13 +162,7 @@ def holdertag_rows(holders: DataFrame, tags: DataFrame,
 def surrogate_ids(holders: DataFrame, after: int = 0, name: str = "surrogate_id") -> DataFrame:
     """Dense ids after ``after`` in order of creation (nulls last), then id.
 
-    The composite order is cut into ranges from a bounded sample, and rows are
-    numbered inside each range, so a creation time shared by very many holders
-    (null, say) is split by id rather than landing on one task.
+    Ranges are cut on both columns, so a creation time shared by very many
+    holders (null, say) is split by id rather than landing on one task.
     """
-    key = F.struct(F.col("created").isNull().alias("late"),
-                   F.coalesce(F.col("created"), F.lit("1970-01-01").cast("timestamp_ntz")).alias("t"),
-                   F.col("id").alias("id"))
-    buckets = sampled_buckets(holders, key, default_parts(holders))
-    order = [F.col("created").asc_nulls_last(), F.col("id").asc()]
-    return dense_number(holders, order, buckets, after, name)
+    return dense_number(holders, [F.col("created").asc_nulls_last(), F.col("id").asc()], after, name)

@@ -190,12 +190,13 @@ def segment_counts(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), total_spent(spend(lines)).alias("total_price")))
 
 
-def approx_customers_per_food(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per food (HyperLogLog++, relative error ``rsd``).
+def approx_customers_per_food(lines: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Estimated distinct customers per food (a HyperLogLog sketch of 2**log_registers registers).
 
     The sketch merges map-side, so a food bought by a very large number of
     customers costs a fixed-size register array, not a set of names.
     """
     return (lines.where(F.col("food_name").isNotNull())
             .groupBy("food_name")
-            .agg(F.approx_count_distinct("customer_name", rsd).cast("bigint").alias("customers")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_name", log_registers)),
+                            F.lit(0)).cast("bigint").alias("customers")))

@@ -25,7 +25,7 @@ def checkpoint_get_or_init(spark: SparkSession, folder: str,
                            jobs: list[str] | None = None) -> DataFrame:
     """Each listed job's checkpoint from the bookkeeping table, 0 when it has none."""
     answers, _ = book.checkpoint_get_or_init(read_table(spark, folder, "process_records"),
-                                             jobs or ["bespoke"])
+                                             ["bespoke"] if jobs is None else jobs)
     return answers
 
 
@@ -47,20 +47,6 @@ def checkpoint_from_target(spark: SparkSession, folder: str, department: str = "
     return book.checkpoint_from_target(target)
 
 
-def run_log_append(spark: SparkSession, folder: str, job: str = "bespoke",
-                   rows_loaded: int | None = None) -> DataFrame:
-    """The bookkeeping table after logging one run of ``job``.
-
-    By default the run is the wide transaction load at ``AS_OF`` on an empty
-    target, and its row count is logged.
-    """
-    if rows_loaded is None:
-        start, end = loads.load_window(AS_OF, False, 0)
-        rows = loads.wide_rows(read_table(spark, folder, "switch_txns"), start, end)
-        rows_loaded = rows.count()
-    return book.run_log_append(read_table(spark, folder, "process_records"), job, rows_loaded)
-
-
 def reconcile_load(spark: SparkSession, folder: str, checkpoint: int | None = None,
                    before: int | None = None, after: int | None = None) -> DataFrame:
     """The loss figure of a narrow load.

@@ -76,18 +76,16 @@ def load_window_bounds(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     """The window the next windowed load of ``job`` uses (lag 0 for
     transactions, 1 for holders and tags).
 
-    Unless ``loaded`` is given, the target is the job's own windowed load of
-    its table at ``as_of``, and ``loaded`` says whether it holds a row with the
-    job's label; the check stops at the first such row.
+    Unless ``loaded`` is given, the target is the job's own first windowed
+    load of its table at ``as_of``; it holds the job's label as soon as one
+    source row lies in the backfill window, and the check stops at that row.
     """
     if loaded is None:
-        if job == "bespoke":
-            target = load_transactions_wide(spark, folder, as_of)
-        elif job == "holder":
-            target = load_holders(spark, folder, as_of)
-        else:
-            target = load_tags(spark, folder, as_of)
-        loaded = loads.label_loaded(target, job)
+        table, time_column = {"bespoke": ("switch_txns", "initiated"), "holder": ("holders", "created")}.get(
+            job, ("tags", "created"))
+        window = loads.load_window(as_of, False, LAG_DAYS[job])
+        rows = loads.in_window(read_table(spark, folder, table), time_column, *window)
+        loaded = bool(rows.select(time_column).take(1))
     return loads.window_frame(spark, *loads.load_window(as_of, loaded, LAG_DAYS[job]))
 
 

@@ -13,6 +13,10 @@ from ledgerflow.operators import purchases as ops
 from ledgerflow.sources.tables import read_table
 
 
+# Stands for the name on the feed's first line.
+FIRST_CUSTOMER = object()
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "purchase_lines")
 
@@ -47,10 +51,13 @@ def customer_purchase_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ops.customer_purchase_rows(_lines(spark, folder))
 
 
-def customer_known(spark: SparkSession, folder: str, customer: str | None = None) -> DataFrame:
-    """Is a name in the feed; by default the name on the feed's first line is asked."""
+def customer_known(spark: SparkSession, folder: str, customer: str | None = FIRST_CUSTOMER) -> DataFrame:
+    """Is a name in the feed; by default the name on the feed's first line is asked.
+
+    A null name is never known.
+    """
     lines = _lines(spark, folder)
-    if customer is None:
+    if customer is FIRST_CUSTOMER:
         first = lines.where("customer_name IS NOT NULL").orderBy("line_no").select("customer_name").first()
         customer = first[0] if first else None
     return ops.customer_known(lines, customer)

@@ -23,7 +23,7 @@ from ledgerflow.operators.targets import HOLDERTAGS, NARROW, WIDE
 from ledgerflow.plans.loads import AS_OF, LAG_DAYS
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_table
-from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.sources.warehouse import REPORT_SCHEMA, RUN_LOG_SCHEMA, Warehouse
 
 LOG = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ HOLDERTAGS_TARGET = "holdertags"
 class LoadResult:
     """What a run appended, with its report: the loss figure for narrow
     loads, per-column non-null counts for windowed loads, and for the wide
-    transaction load also the backlog it leaves behind. Reports are lazy."""
+    transaction load also the backlog it leaves behind (computed when read)."""
 
     job: str
     rows_loaded: int
@@ -46,20 +46,26 @@ class LoadResult:
 
 
 def run_narrow_load(source: DataFrame, wh: Warehouse, department: str = "bespoke",
-                    incremental: bool = False, batch_size: int | None = None) -> LoadResult:
+                    incremental: bool = False, batch_size: int | None = None,
+                    create_checkpoint: bool = True) -> LoadResult:
     """Narrow transaction load into the ``transaction`` target.
 
     Steps: create the job's checkpoint at 0 if missing; number after the
     target's highest id; in incremental mode skip source ids the target holds
     for the department; append (in files of ``batch_size`` rows when given);
-    then advance the checkpoint to the department's highest id and compute
-    the loss figure against the previous checkpoint. The new marks come from
-    the rows as they are written, so the target is not scanned again.
+    then advance the checkpoint to the department's highest id and log the
+    loss figure against the previous checkpoint. The new marks come from the
+    rows as they are written; only when there was nothing to write (a run that
+    stopped after its append, say) is the target asked for its highest id.
+
+    Each file of a batched load holds exactly one batch. All batches appear in
+    the target at once, when the write commits; a failed batch fails the write
+    and leaves the target and the checkpoint as they were.
     """
     records = wh.records()
     found = book.checkpoint_lookup(records, [department]).collect()
     checkpoint = found[0]["record"] or 0
-    if found[0]["record"] is None:
+    if found[0]["record"] is None and create_checkpoint:
         wh.save_records(book.with_zero_checkpoints(records, [department]))
     target = wh.read_target(NARROW_TARGET, NARROW)
     before = book.high_water_mark_value(target) if wh.has(NARROW_TARGET) else 0
@@ -68,17 +74,23 @@ def run_narrow_load(source: DataFrame, wh: Warehouse, department: str = "bespoke
         loaded = target.where(F.col("department") == F.lit(department)).select("department_table_id")
     rows = loads.incremental_rows(source, loaded, department, before)
     if batch_size:
-        rows = rows.repartitionByRange("id").sortWithinPartitions("id")
+        # Whole batches per task, in order: every file but a task's last is full,
+        # and only the last batch of all is short.
+        batch = F.floor((F.col("id") - before - 1) / batch_size)
+        rows = rows.repartition(batch).sortWithinPartitions("department", "id")
     marks = wh.append_observed(NARROW_TARGET, rows, rows_per_file=batch_size, top=F.max("id"))
     written = int(marks["rows"])
-    # New ids all lie above the target's previous highest, so the highest id
-    # written is the department's new checkpoint and the target's new mark;
-    # with nothing written both stay as they were.
+    # New ids all lie above the target's previous highest.
     highest = None if marks.get("top") is None else int(marks["top"])
     after = highest if highest is not None else before
+    if highest is None:
+        highest = book.target_high_water_mark(target, department)
     wh.save_records(book.checkpoint_advance(wh.records(), department, highest))
-    loss = book.reconcile_load(source, checkpoint, before, after)
-    return LoadResult(department, written, rows, loss)
+    loss = book.reconcile_load(source, checkpoint, before, after).collect()
+    for figures in loss:
+        LOG.info("%s: %s source rows, %s accounted for, loss %s", department, *figures)
+    report = source.sparkSession.createDataFrame(loss, "source_rows bigint, accounted bigint, loss bigint")
+    return LoadResult(department, written, rows, report)
 
 
 def run_windowed_load(spark: SparkSession, folder: str, wh: Warehouse, job: str,
@@ -89,8 +101,8 @@ def run_windowed_load(spark: SparkSession, folder: str, wh: Warehouse, job: str,
 
     The backfill-or-daily choice comes from whether the target already holds
     the job's label, unless ``loaded`` or an explicit ``window`` (a retry of a
-    failed run) is given. The run-log row and the per-column completeness
-    report come after a successful append.
+    failed run) is given. The run-log row and the completeness report, whose
+    column counts are taken during the write, are kept after a successful append.
     """
     target_name, schema = (WIDE_TARGET, WIDE) if job == "bespoke" else (HOLDERTAGS_TARGET, HOLDERTAGS)
     if window is None:
@@ -109,9 +121,15 @@ def run_windowed_load(spark: SparkSession, folder: str, wh: Warehouse, job: str,
         rows = loads.tag_rows(read_table(spark, folder, "tags"), start, end)
     else:
         raise ValueError(f"unknown windowed job {job!r}")
-    written = wh.append(target_name, rows)
+    filled = {f"filled_{n}": F.count(F.col(c)) for n, c in enumerate(schema.fieldNames())}
+    marks = wh.append_observed(target_name, rows, **filled)
+    written = int(marks["rows"])
     wh.log_run(job, as_of, written)
-    return LoadResult(job, written, rows, book.non_null_counts(rows), backlog)
+    counts = [(job, as_of, column, written, int(marks.get(f"filled_{n}") or 0))
+              for n, column in enumerate(schema.fieldNames())]
+    report = spark.createDataFrame(counts, REPORT_SCHEMA)
+    wh.save_report(report)
+    return LoadResult(job, written, rows, report, backlog)
 
 
 def run_daily(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime = AS_OF,
@@ -122,20 +140,28 @@ def run_daily(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime =
     targets, so they run side by side as concurrent Spark jobs; holders and
     tags share a target and run one after the other. A job that fails
     appends nothing and logs nothing; the others still run. Returns the
-    run-log rows written for this ``as_of``.
+    run-log rows of this run.
     """
+    done = run_nightly_loads(spark, folder, wh, as_of, loaded)
+    return spark.createDataFrame([(result.job, as_of, result.rows_loaded) for result in done], RUN_LOG_SCHEMA)
+
+
+def run_nightly_loads(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime = AS_OF,
+                      loaded: dict[str, bool] | None = None) -> list[LoadResult]:
+    """The loads of ``run_daily``; returns the results of those that succeeded."""
     loaded = loaded or {}
+    done: list[LoadResult] = []
 
     def run(jobs: tuple[str, ...]) -> None:
         for job in jobs:
             try:
-                run_windowed_load(spark, folder, wh, job, as_of, loaded.get(job))
+                done.append(run_windowed_load(spark, folder, wh, job, as_of, loaded.get(job)))
             except Exception:  # one job's failure must not stop the others
                 LOG.exception("windowed load %s failed for %s; nothing appended or logged", job, as_of)
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(run, [("bespoke",), ("holder", "tag")]))
-    return wh.run_log().where(F.col("as_of") == F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return done
 
 
 def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
@@ -143,56 +169,71 @@ def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, new_run_dir(spark, name))
 
 
-# Jobs that run the loads into a fresh warehouse under the session's work
-# folder and return what they appended.
+# Jobs that run the loads and return the target. They continue in the
+# warehouse they are given, or start one under the session's work folder.
 
 def daily_load_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
-                   loaded: dict[str, bool] | None = None) -> DataFrame:
-    """The nightly run into a fresh warehouse; returns the run-log rows it wrote."""
-    return run_daily(spark, folder, fresh_warehouse(spark, "daily_load_run"), as_of, loaded)
-
-
-def load_holders_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Load holders into a fresh holder-and-tag target (with run log and report); returns the target."""
-    wh = fresh_warehouse(spark, "load_holders")
-    run_windowed_load(spark, folder, wh, "holder", as_of)
+                   loaded: dict[str, bool] | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """The nightly run; returns the run-log rows it wrote."""
+    return run_daily(spark, folder, wh or fresh_warehouse(spark, "daily_load_run"), as_of, loaded)
+
+
+def nightly_load_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                        loaded: dict[str, bool] | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """How complete a nightly run's rows are: per load and target column, the
+    rows appended and how many hold a value, counted as they were written."""
+    done = run_nightly_loads(spark, folder, wh or fresh_warehouse(spark, "nightly_load_report"), as_of, loaded)
+    report = spark.createDataFrame([], REPORT_SCHEMA)
+    for result in done:
+        report = report.unionByName(result.report)
+    return report.drop("as_of")
+
+
+def load_holders_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF, loaded: bool | None = None,
+                     wh: Warehouse | None = None) -> DataFrame:
+    """Load holders into the holder-and-tag target (with run log and report); returns the target."""
+    wh = wh or fresh_warehouse(spark, "load_holders")
+    run_windowed_load(spark, folder, wh, "holder", as_of, loaded)
     return wh.read_target(HOLDERTAGS_TARGET, HOLDERTAGS)
 
 
-def load_tags_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Load tags into a fresh holder-and-tag target; returns the target."""
-    wh = fresh_warehouse(spark, "load_tags")
-    run_windowed_load(spark, folder, wh, "tag", as_of)
+def load_tags_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF, loaded: bool | None = None,
+                  wh: Warehouse | None = None) -> DataFrame:
+    """Load tags into the holder-and-tag target; returns the target."""
+    wh = wh or fresh_warehouse(spark, "load_tags")
+    run_windowed_load(spark, folder, wh, "tag", as_of, loaded)
     return wh.read_target(HOLDERTAGS_TARGET, HOLDERTAGS)
 
 
-def load_holdertags_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Load holders, then tags, into one fresh target; returns both sets of rows."""
-    wh = fresh_warehouse(spark, "load_holdertags")
+def load_holdertags_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
+                        wh: Warehouse | None = None) -> DataFrame:
+    """Load holders, then tags, into one target; returns both sets of rows."""
+    wh = wh or fresh_warehouse(spark, "load_holdertags")
     run_windowed_load(spark, folder, wh, "holder", as_of)
     run_windowed_load(spark, folder, wh, "tag", as_of)
     return wh.read_target(HOLDERTAGS_TARGET, HOLDERTAGS)
 
 
-def load_transactions_wide_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Windowed wide load into a fresh target with a run log; returns the target."""
-    wh = fresh_warehouse(spark, "load_transactions_wide")
-    run_windowed_load(spark, folder, wh, "bespoke", as_of)
+def load_transactions_wide_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF, loaded: bool | None = None,
+                               wh: Warehouse | None = None) -> DataFrame:
+    """Windowed wide load into the target with a run log; returns the target."""
+    wh = wh or fresh_warehouse(spark, "load_transactions_wide")
+    run_windowed_load(spark, folder, wh, "bespoke", as_of, loaded)
     return wh.read_target(WIDE_TARGET, WIDE)
 
 
 def load_transactions_narrow_run(spark: SparkSession, folder: str,
-                                 department: str = "bespoke") -> DataFrame:
-    """Full narrow load into a fresh target with checkpoints; returns the target."""
-    wh = fresh_warehouse(spark, "load_transactions_narrow")
+                                 department: str = "bespoke", wh: Warehouse | None = None) -> DataFrame:
+    """Full narrow load into the target with checkpoints; returns the target."""
+    wh = wh or fresh_warehouse(spark, "load_transactions_narrow")
     run_narrow_load(read_table(spark, folder, "switch_txns"), wh, department)
     return wh.read_target(NARROW_TARGET, NARROW)
 
 
 def load_transactions_incremental_run(spark: SparkSession, folder: str,
-                                      department: str = "bespoke") -> DataFrame:
-    """Incremental load into a fresh target; a second run appends nothing."""
-    wh = fresh_warehouse(spark, "load_transactions_incremental")
+                                      department: str = "bespoke", wh: Warehouse | None = None) -> DataFrame:
+    """Incremental load into the target; a second run appends nothing."""
+    wh = wh or fresh_warehouse(spark, "load_transactions_incremental")
     run_narrow_load(read_table(spark, folder, "switch_txns"), wh, department, incremental=True)
     return wh.read_target(NARROW_TARGET, NARROW)
 
@@ -231,7 +272,7 @@ def checkpoint_get_or_init_run(spark: SparkSession, folder: str,
                                jobs: list[str] | None = None) -> DataFrame:
     """Read the checkpoints of ``jobs``; jobs without one get a 0 row saved."""
     wh = seeded_warehouse(spark, folder, "checkpoint_get_or_init")
-    jobs = jobs or ["bespoke"]
+    jobs = ["bespoke"] if jobs is None else jobs
     records = wh.records()
     found = book.checkpoint_lookup(records, jobs).collect()
     missing = [r["script_name"] for r in sorted(found, key=lambda r: r["job_order"]) if r["record"] is None]
@@ -244,5 +285,19 @@ def checkpoint_advance_run(spark: SparkSession, folder: str, department: str = "
     """Run the narrow load and return the bookkeeping table it leaves: the
     department's checkpoint moved to its highest id only after the append."""
     wh = seeded_warehouse(spark, folder, "checkpoint_advance")
-    run_narrow_load(read_table(spark, folder, "switch_txns"), wh, department)
+    run_narrow_load(read_table(spark, folder, "switch_txns"), wh, department, create_checkpoint=False)
+    return wh.records()
+
+
+def run_log_append_run(spark: SparkSession, folder: str, job: str = "bespoke",
+                       rows_loaded: int | None = None) -> DataFrame:
+    """The bookkeeping table after one run of ``job`` is recorded in it.
+
+    Unless a count is given, the job's windowed load runs first and the rows
+    it appended are recorded; a failed load records nothing.
+    """
+    wh = seeded_warehouse(spark, folder, "run_log_append")
+    if rows_loaded is None:
+        rows_loaded = run_windowed_load(spark, folder, wh, job).rows_loaded
+    wh.save_records(book.run_log_append(wh.records(), job, rows_loaded))
     return wh.records()

@@ -21,17 +21,15 @@ RECOMMENDED_CONF = {
 PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def sized_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
-               max_partitions: int = 100_000) -> dict[str, str]:
+def sized_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
     """Partition settings for a job reading about ``input_bytes``.
 
     Scan splits and shuffle partitions both aim at ``partition_bytes`` per
     task; adaptive execution starts from that many shuffle partitions and
     merges small ones, so a selective job does not pay for empty tasks.
-    For example 100 TB gives 100,000 initial shuffle partitions (the cap) and
-    256 MB scan splits.
+    For example 100 TB gives about 373,000 initial shuffle partitions.
     """
-    parts = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    parts = max(200, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(parts),

@@ -24,6 +24,8 @@ ROUND_TRIP = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
+    # Quoted text may hold line breaks.
+    "multiLine": "true",
 }
 
 

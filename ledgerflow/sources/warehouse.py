@@ -21,6 +21,7 @@ from ledgerflow.operators.bookkeeping import RECORDS_SCHEMA, empty_records
 from ledgerflow.sources.files import list_dirs, path_exists
 
 RUN_LOG_SCHEMA = "script_name string, as_of timestamp_ntz, rows_loaded bigint"
+REPORT_SCHEMA = "script_name string, as_of timestamp_ntz, column_name string, rows_loaded bigint, non_null bigint"
 
 
 class Warehouse:
@@ -107,6 +108,11 @@ class Warehouse:
         with self._log_lock:
             entry.coalesce(1).write.mode("append").parquet(self.path("run_log"))
 
+    def save_report(self, report: DataFrame) -> None:
+        """Keep one run's completeness report (``REPORT_SCHEMA``)."""
+        with self._log_lock:
+            report.coalesce(1).write.mode("append").parquet(self.path("load_reports"))
+
     def run_log(self) -> DataFrame:
         path = self.path("run_log")
         if not path_exists(self.spark, path):

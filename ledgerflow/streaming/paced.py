@@ -39,16 +39,20 @@ def start_paced_load(spark: SparkSession, stage_path: str, target: str, checkpoi
               .parquet(stage_path).dropDuplicates(["id"]))
 
     ledger = BatchLedger(spark, ledger_folder(checkpoint))
+    latest: dict[int, int] = {}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        base = ledger.value_before(batch_id, last_id)
+        # Only the first batch after a start looks up what earlier ones left.
+        base = latest[batch_id - 1] if batch_id - 1 in latest else ledger.value_before(batch_id, last_id)
         attempt = new_attempt()
         seen = Observation(f"paced_{batch_id}_{attempt}")
         rows = (narrow_rows(batch, department, base, bounded=True)
                 .observe(seen, F.count(F.lit(1)).alias("rows")))
         # A micro-batch holds at most one staged file's rows: one output file.
         rows.coalesce(1).write.mode("errorifexists").parquet(attempt_path(target, batch_id, attempt))
-        ledger.mark(batch_id, attempt, base + int(seen.get.get("rows", 0)))
+        latest.clear()
+        latest[batch_id] = base + int(seen.get.get("rows", 0))
+        ledger.mark(batch_id, attempt, latest[batch_id])
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:

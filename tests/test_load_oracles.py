@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerflow.plans import audits, bookkeeping, loads
+from ledgerflow.plans import audits, bookkeeping, loads, runs
 from tests.oracle import assert_same
 
 CASES = [
@@ -23,7 +23,7 @@ CASES = [
     (bookkeeping.load_backlog, bookkeeping.LOAD_BACKLOG_SQL),
     (bookkeeping.load_column_profile, bookkeeping.LOAD_COLUMN_PROFILE_SQL),
     (bookkeeping.reconcile_load, bookkeeping.RECONCILE_LOAD_SQL),
-    (bookkeeping.run_log_append, bookkeeping.RUN_LOG_APPEND_SQL),
+    (runs.run_log_append_run, bookkeeping.RUN_LOG_APPEND_SQL),
     (audits.duplicate_transaction_ids, audits.DUPLICATE_TRANSACTION_IDS_SQL),
     (audits.orphan_tags, audits.ORPHAN_TAGS_SQL),
     (audits.holder_phone_duplicates, audits.HOLDER_PHONE_DUPLICATES_SQL),

@@ -178,3 +178,67 @@ def test_checkpoint_from_target_two_departments(spark):
     assert got == [("bespoke", 3, 3), ("other", 5, 2)]
     empty = spark.createDataFrame([], NARROW)
     assert book.checkpoint_from_target(empty).count() == 0
+
+
+def test_checkpoint_catches_up_after_a_stop(spark, wh):
+    source = txns(spark, [1, 2, 3])
+    # The first run appended its rows and stopped before its checkpoint moved.
+    wh.append(runs.NARROW_TARGET, loads.narrow_rows(source, "bespoke", 0))
+    assert runs.run_narrow_load(source, wh, incremental=True).rows_loaded == 0
+    assert {r.script_name: r.record for r in wh.records().collect()} == {"bespoke": 3}
+
+
+def test_advancing_adds_no_checkpoint(spark, scratch):
+    folder = os.path.join(scratch, "src")
+    txns(spark, [1, 2]).write.parquet(os.path.join(folder, "switch_txns.parquet"))
+    spark.createDataFrame([(1, "holder", 5)], book.RECORDS_SCHEMA).write.parquet(
+        os.path.join(folder, "process_records.parquet"))
+    assert [tuple(r) for r in runs.checkpoint_advance_run(spark, folder).collect()] == [(1, "holder", 5)]
+
+
+def test_each_file_holds_one_batch(spark, wh):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        runs.run_narrow_load(txns(spark, range(1, 108)), wh, batch_size=10)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = (wh.read_target(runs.NARROW_TARGET, NARROW).withColumn("file", F.input_file_name())
+            .groupBy("file").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("rows")))
+    got = sorted((r["first"], r["last"], r["rows"]) for r in rows.collect())
+    assert got == [(n + 1, min(n + 10, 107), min(10, 107 - n)) for n in range(0, 107, 10)]
+
+
+def test_a_repeated_nightly_run_returns_its_own_rows(spark, wh, scratch):
+    folder = os.path.join(scratch, "src")
+    holders(spark, [AS_OF - dt.timedelta(hours=30)]).write.parquet(os.path.join(folder, "holders.parquet"))
+    assert runs.daily_load_run(spark, folder, AS_OF, wh=wh).count() == 1
+    again = runs.daily_load_run(spark, folder, AS_OF, wh=wh)
+    assert [(r.script_name, r.rows_loaded) for r in again.collect()] == [("holder", 0)]
+    assert wh.run_log().count() == 2
+
+
+def test_registered_load_continues_in_a_warehouse(spark, wh, scratch):
+    folder = os.path.join(scratch, "src")
+    created = [AS_OF - dt.timedelta(hours=h) for h in (1, 30)]
+    holders(spark, created).write.parquet(os.path.join(folder, "holders.parquet"))
+    assert runs.load_holders_run(spark, folder, AS_OF, wh=wh).count() == 1
+    assert runs.load_holders_run(spark, folder, AS_OF, wh=wh).count() == 2
+
+
+def test_nightly_report_counts_what_was_written(spark, scratch):
+    folder = os.path.join(scratch, "src")
+    holders(spark, [AS_OF - dt.timedelta(days=3)]).write.parquet(os.path.join(folder, "holders.parquet"))
+    report = runs.nightly_load_report(spark, folder, AS_OF).collect()
+    counts = {r.column_name: (r.script_name, r.rows_loaded, r.non_null) for r in report}
+    assert len(report) == len(HOLDERTAGS.fields)
+    assert counts["department"] == ("holder", 1, 1) and counts["email"] == ("holder", 1, 0)
+
+
+def test_times_do_not_follow_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        when = dt.datetime(2024, 3, 10, 2, 30, 5, 7)  # skipped by the clocks there
+        rows = loads.holder_rows(holders(spark, [when]), when - dt.timedelta(days=1), when).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows[0].created == "2024-03-10 02:30:05"

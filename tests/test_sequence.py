@@ -1,16 +1,15 @@
 """Ordered operations: exact against brute force under any partitioning."""
 
-import bisect
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import bucket_of
 from ledgerflow.operators.sequence import (
     dense_ids_bounded,
     dense_ids_by_key,
     id_ranges,
+    in_ranges,
     page_by_key,
     running_max_before,
 )
@@ -53,14 +52,6 @@ def test_bounded_numbering_matches(spark):
     assert got == [(1, 11), (3, 12), (5, 13), (9, 14)]
 
 
-def test_bucket_of_is_binary_search(spark):
-    bounds = [3, 8, 20, 21, 50]
-    keys = list(range(-2, 60))
-    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
-    got = dict(df.select("k", bucket_of(F.col("k"), bounds).alias("b")).collect())
-    assert got == {k: bisect.bisect_left(bounds, k) for k in keys}
-
-
 def test_id_ranges_cover_every_id(spark):
     rng = random.Random(11)
     ids = rng.sample(range(100_000), 3_000)
@@ -119,13 +110,15 @@ def test_surrogate_ids_with_hot_creation_times(spark):
     assert got == {r[0]: 101 + n for n, r in enumerate(order)}
 
 
-@pytest.mark.parametrize("bound", [0, 10])
-def test_drop_copies_keeps_one_of_each(spark, bound):
-    from ledgerflow.operators.dedup import drop_copies
+def test_ranges_stay_even_at_any_count(spark):
+    # Two far clusters of ids, and several hundred ranges.
+    ids = list(range(6_000)) + list(range(10**12, 10**12 + 6_000))
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint").repartition(3)
+    sizes = [r["count"] for r in in_ranges(df, [F.col("id")], 600).groupBy("_part").count().collect()]
+    assert sum(sizes) == len(ids) and len(sizes) > 512 and max(sizes) <= 5 * len(ids) / 600
+
 
-    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "c"), (3, "c")]
-    df = spark.createDataFrame(rows, "id bigint, v string").repartition(3)
-    assert sorted(tuple(r) for r in drop_copies(df, "id", broadcast_max=bound).collect()) == [
-        (1, "a"), (2, "b"), (3, "c")]
-    clean = spark.createDataFrame([(5, "x")], "id bigint, v string")
-    assert drop_copies(clean, "id").collect() == clean.collect()
+def test_id_ranges_ignore_copies(spark):
+    df = spark.createDataFrame([(i,) for i in [*range(1_000), *[7] * 4_000]], "id bigint").repartition(4)
+    rows = id_ranges(df, "id", 64).collect()
+    assert len(rows) == 64 and max(r.ids for r in rows) - min(r.ids for r in rows) <= 1

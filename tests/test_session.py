@@ -14,7 +14,7 @@ def test_sized_conf_scales_with_input():
     small = sized_conf(10**9)
     assert small["spark.sql.shuffle.partitions"] == "200"
     big = sized_conf(100 * 10**12)
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == "372530"
     mid = sized_conf(5 * 10**12)
     assert int(mid["spark.sql.shuffle.partitions"]) == -(-5 * 10**12 // (256 * 1024 * 1024))
     assert mid["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
