@@ -93,5 +93,6 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like those labelled as good, per token."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     good = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    known = docs.select("doc_id", "text").join(good, "doc_id", "left")
+    # One plan at every size: a small label table would otherwise be broadcast.
+    known = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
     return lm_scoring.cross_entropy_difference(known, F.col("quality") == 1)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerflow.llm.main_text import url_host
-from ledgerflow.llm.tables import saved
+from ledgerflow.sources.saved import saved
 
 # A longer list is split by hash and applied one part after the other.
 MAX_CASCADE_BYTES = 256 << 20
@@ -187,7 +187,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], blocked_hosts: DataFrame,
         held = _listed_among("keys", levels, part, parts)
         judged = judged.withColumn("held", held).withColumn("found", F.concat("found", F.filter(
             F.zip_with("keys", "held", lambda key, yes: F.when(yes, key)), lambda key: key.isNotNull()))).drop("held")
-        judged = saved(judged, "judged-urls") if parts > 1 else judged
+        judged = saved(judged, "judged-urls")
 
     fitting = F.filter("found", lambda key: key.isin(*rule_keys)) if rules else F.array().cast("array<string>")
     longest = F.reduce(fitting, F.lit(None).cast("string"), lambda best, key: F.when(
