@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 700_000
-WORDS_AT_ONCE = 16_384
+KNOWN_WORDS = 450_000
+WORDS_AT_ONCE = 8_192
 BATCH_BYTES = 4 << 20
 
 
