@@ -54,6 +54,9 @@ SWITCH_TXNS = fields_of(
     " statuscode string"
 )
 
+# Later extracts: the same columns after the order of delivery.
+SWITCH_EXTRACTS = StructType(fields_of("delivery_no bigint, extract_no bigint").fields + SWITCH_TXNS.fields)
+
 HOLDERS = fields_of(
     "id bigint, phone string, email string, firstname string, lastname string,"
     " middlename string, address string, city string, state string, nationality string,"
@@ -86,6 +89,7 @@ PROCESS_RECORDS = fields_of("rec_id bigint, script_name string, record bigint")
 
 SOURCE_SCHEMAS = {
     "switch_txns": SWITCH_TXNS,
+    "switch_extracts": SWITCH_EXTRACTS,
     "holders": HOLDERS,
     "tags": TAGS,
     "purchase_lines": PURCHASE_LINES,

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["switch_txns", "holders", "tags", "purchase_lines", "process_records"]
+TABLES = ["switch_txns", "switch_extracts", "holders", "tags", "purchase_lines", "process_records"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
