@@ -23,13 +23,15 @@ def orphan_tags(tags: DataFrame, holders: DataFrame) -> DataFrame:
     """Tags whose holder id is null or matches no holder, with the reason.
 
     An anti-join on the holder id; a busy holder referenced by many tags is a
-    skewed key, which adaptive execution splits.
+    skewed key, which adaptive execution splits. Tags without a holder id
+    need no join and stay out of its shuffle.
     """
     known = holders.select(F.col("id").alias("_holder"))
-    missing = tags.select("id", "holderid").join(
-        known, F.col("holderid") == F.col("_holder"), "left_anti")
-    reason = F.when(F.col("holderid").isNull(), F.lit("no holder id")).otherwise(F.lit("unknown holder"))
-    return missing.select("id", "holderid", reason.alias("reason"))
+    named = tags.where("holderid IS NOT NULL").select("id", "holderid")
+    unknown = named.join(known, F.col("holderid") == F.col("_holder"), "left_anti")
+    unnamed = tags.where("holderid IS NULL").select("id", "holderid")
+    return (unnamed.withColumn("reason", F.lit("no holder id"))
+            .union(unknown.withColumn("reason", F.lit("unknown holder"))))
 
 
 def holder_phone_duplicates(holders: DataFrame) -> DataFrame:
