@@ -8,6 +8,9 @@ window therefore follows from its share alone, and any task can tell where a
 document's tokens go without seeing the windows before: deficits carry across
 tasks with no task waiting for another.
 
+Sources too small for a queue of their own share one, in which their documents
+take turns: any stretch of it holds each source in proportion.
+
 Windows are filled to the last token; only the very last one can be short.
 """
 
@@ -33,6 +36,8 @@ END_ID = 2
 # A queue of its own needs at least this share of all tokens; smaller sources
 # queue together. So there are at most as many queues as this allows.
 MIN_SHARE = 1 / 64
+# The shared queue is put in order in stretches of about so many tokens.
+STRETCH_TOKENS = 1 << 20
 TOKENS = "doc_id {id_type}, source string, task int, before long, doc_tokens long, ids binary"
 PIECES = "doc_id {id_type}, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -141,14 +146,37 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFra
     return saved(rows.mapInArrow(encode, TOKENS.format(id_type=id_type)), "tokens")
 
 
+def taking_turns(tokens: DataFrame, per_task: DataFrame, stretches: int) -> DataFrame:
+    """``tokens`` with each document's start, ``first``, in a queue its sources share.
+
+    Documents are ordered by the part of their own source that lies before
+    them. Each source begins a different part of a document later than that,
+    or sources of one document would all come first.
+    """
+    source = Window.partitionBy("source")
+    tasks = per_task.select("source", "task", F.sum("tokens").over(source).alias("total"),
+                            (F.sum("tokens").over(source.orderBy("task")) - F.col("tokens")).alias("ahead"))
+    later = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    turn = (F.col("ahead") + F.col("before") + later * F.col("doc_tokens")) / F.col("total")
+    turns = saved(tokens.join(tasks, ["source", "task"]).select("source", "task", "before", "doc_tokens", turn.alias("turn"))
+                  .withColumn("stretch", F.floor(F.col("turn") * stretches)), "turns")
+    sizes = turns.groupBy("stretch").agg(F.sum("doc_tokens").alias("tokens"))
+    starts = sizes.select("stretch", (F.sum("tokens").over(Window.orderBy("stretch")) - F.col("tokens")).alias("start"))
+    inside = F.sum("doc_tokens").over(Window.partitionBy("stretch").orderBy("turn", "source", "task", "before")) - F.col("doc_tokens")
+    firsts = (turns.withColumn("inside", inside).join(starts, "stretch")
+              .select("source", "task", "before", (F.col("start") + F.col("inside")).alias("first")))
+    return tokens.join(firsts, ["source", "task", "before"])
+
+
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, weights: dict[str, float] | None = None,
                    window: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Pieces of documents and the place of each in a training sequence.
 
     ``weights`` sets how many tokens each source should have per window,
     relative to the others (unnamed sources share the weight of ``""``); by
-    default each window mirrors the whole corpus. When a source runs out, the
-    others share its part. Every token lies in exactly one piece, sequences
+    default each window mirrors the whole corpus. Sources without a weight, or
+    with less than a 64th of all tokens, are mixed by whole documents, spread
+    evenly over the windows. When a source runs out, the others share its part. Every token lies in exactly one piece, sequences
     have no gaps, and all but the last are full. Null and empty texts still
     give their end token; repeated rows are packed as often as they come; an
     empty table gives no pieces.
@@ -171,14 +199,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, weights: dict
         shares = [Fraction(tokens) for tokens in totals]
     schedule = Schedule(totals, shares, window)
 
-    number = F.coalesce(F.create_map(*[F.lit(x) for pair in zip(large, range(len(large))) for x in pair])[F.col("source")]
-                        if large else F.lit(None).cast("int"), F.lit(len(large)))
-    queued = per_task.withColumn("queue", number)
-    tasks = (queued.groupBy("queue", "task").agg(F.sum("tokens").alias("tokens"))
-             .withColumn("ahead", F.sum("tokens").over(Window.partitionBy("queue").orderBy("task")) - F.col("tokens")))
-    inside = F.sum("tokens").over(Window.partitionBy("queue", "task").orderBy("source")) - F.col("tokens")
-    starts = saved(queued.withColumn("inside", inside).join(tasks.select("queue", "task", "ahead"), ["queue", "task"])
-                   .select("source", "task", "queue", (F.col("ahead") + F.col("inside")).alias("queue_start")), "queue-starts")
+    own = F.col("source").isin(*large)
+    number = F.create_map(*[F.lit(x) for pair in zip(large, range(len(large))) for x in pair])[F.col("source")] if large else F.lit(0)
+    ahead = F.sum("tokens").over(Window.partitionBy("source").orderBy("task")) - F.col("tokens")
+    starts = saved(per_task.filter(own).select("source", "task", number.alias("queue"), ahead.alias("queue_start")), "queue-starts")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -197,4 +221,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, weights: dict
 
     placed = tokens.join(starts, ["source", "task"]).select(
         "doc_id", "source", "queue", "doc_tokens", "ids", (F.col("queue_start") + F.col("before")).alias("first"))
+    if rest:
+        shared = taking_turns(tokens.filter(~own), per_task.filter(~own), 1 + rest // STRETCH_TOKENS)
+        placed = placed.union(shared.select("doc_id", "source", F.lit(len(large)).alias("queue"), "doc_tokens", "ids", "first"))
     return placed.mapInArrow(cut, PIECES.format(id_type=docs.schema["doc_id"].dataType.simpleString()))
