@@ -25,6 +25,8 @@ SPAN = "struct<start:int,end:int,kind:string,pseudonym:string>"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # The days from 1900 to 2099 are 17 * 4297, the sizes of a date's two halves.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
+# Country codes have one to three digits, and none begins with another one.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
 
 
@@ -101,7 +103,7 @@ def card(value: Column, key: str) -> Column:
 
 def phone(value: Column, key: str) -> Column:
     """The country code stays; all other digits change."""
-    code, number = F.regexp_extract(value, r"^\+\d+", 0), F.regexp_replace(value, r"^\+\d+", "")
+    code, number = F.regexp_extract(value, COUNTRY, 0), F.regexp_replace(value, COUNTRY, "")
     new_digits = once(digits_of(number), lambda digits: permuted_digits(digits, key, "phone"))
     return F.concat(code, once(new_digits, lambda digits: spelled_like(number, digits)))
 
