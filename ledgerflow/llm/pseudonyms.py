@@ -146,6 +146,10 @@ def mailbox(value: Column, key: str) -> Column:
     return F.concat(F.lit("user"), name, F.lit("@"), F.substring_index(value, "@", -1))
 
 
+# Cards as they are usually written, as a group behind which the search goes on
+# at the next number: the one before a card may look like its first digits.
+USUAL_CARD = r"(?<![\d+.-])(?=(\d{4}([ -])\d{4}\2\d{4}\2\d{4}(?!\d)|\d{4}([ -])\d{6}\3\d{4,5}(?!\d)|\d{13,19}(?!\d)))\d"
+
 # What each kind looks like, and its pseudonym: null where a value isn't valid.
 KINDS: dict[str, tuple[str, Callable[[Column, str], Column]]] = {
     "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mailbox),
@@ -160,15 +164,29 @@ def personal_spans(text: Column, key: str) -> Column:
     """Start, end, kind and pseudonym of every personal value, by start."""
     found = []
     for kind, (pattern, pseudonym) in KINDS.items():
-        spans = F.transform(places(text, pattern), _span_of(kind, pseudonym, key))
-        valid = F.filter(spans, lambda span: span["pseudonym"].isNotNull())
-        found.append(F.when(text.rlike(pattern), valid).otherwise(F.array().cast(f"array<{SPAN}>")))
+        spans = _valid_spans(places(text, pattern), kind, pseudonym, key)
+        if kind == "card":
+            spans = once(_valid_spans(places(text, USUAL_CARD, 1), kind, pseudonym, key), _with_others(spans))
+            pattern = f"{pattern}|{USUAL_CARD}"
+        found.append(F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>")))
     return F.array_sort(F.concat(*found))
 
 
+def _with_others(others: Column) -> Callable[[Column], Column]:
+    """Adds those of ``others`` that overlap none of the given spans."""
+    def apart(spans: Column) -> Callable[[Column], Column]:
+        return lambda other: ~F.exists(spans, lambda span: (span["start"] < other["end"]) & (other["start"] < span["end"]))
+
+    return lambda spans: F.concat(spans, F.filter(others, apart(spans)))
+
+
+def _valid_spans(found: Column, kind: str, pseudonym: Callable[[Column, str], Column], key: str) -> Column:
+    return F.filter(F.transform(found, _span_of(kind, pseudonym, key)), lambda span: span["pseudonym"].isNotNull())
+
+
 def _span_of(kind: str, pseudonym: Callable[[Column, str], Column], key: str) -> Callable[[Column], Column]:
-    return lambda place: F.struct(place["start"].alias("start"), place["end"].alias("end"), F.lit(kind).alias("kind"),
-                                  pseudonym(place["value"], key).alias("pseudonym"))
+    return lambda place: F.struct(place["start"].alias("start"), (place["start"] + F.length(place["part"])).alias("end"),
+                                  F.lit(kind).alias("kind"), pseudonym(place["part"], key).alias("pseudonym"))
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
