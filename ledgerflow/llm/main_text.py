@@ -38,6 +38,8 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 NOISE = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
             "footer header masthead menu nav navbar navigation newsletter notice popup promo related share sidebar "
             "social sponsor sponsored subscribe widget".split())
+# Elements whose names tell about the page, like "no-sidebar", not what they are.
+NEVER_NOISE = set("html body main article".split())
 
 
 @dataclass
@@ -48,6 +50,18 @@ class Element:
     path: str
     skipped: bool
     container: int
+    boilerplate: bool = False
+    doubt: int = -1
+
+
+@dataclass
+class Doubt:
+    """An element named like something other than the article."""
+
+    at: int  # where its tag ends
+    parent: int  # the doubtful element around it
+    running: int = 0  # characters outside links and other doubtful elements
+    heads: bool = False  # whether it holds a main heading or an article
 
 
 @dataclass
@@ -62,9 +76,34 @@ def _attribute(pattern: re.Pattern, text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", " ".join(a or b or c for a, b, c in pattern.findall(text)).lower())
 
 
-def read_page(html: str) -> Page:
-    """The blocks of text outside scripts, menus, notices and the like."""
-    page = Page(containers=[("", -1)])
+def wrappers(doubts: list[Doubt], outside: int) -> frozenset[int]:
+    """Where the doubtful elements begin that are wrapped around the article.
+
+    They hold at least half of the running text, and the main heading or an
+    article, unless there is no other text at all. ``outside`` counts the
+    running characters in no doubtful element.
+    """
+    running, heads = [doubt.running for doubt in doubts], [doubt.heads for doubt in doubts]
+    for n in reversed(range(len(doubts))):
+        if (parent := doubts[n].parent) >= 0:
+            running[parent] += running[n]
+            heads[parent] |= heads[n]
+    everything = outside + sum(doubt.running for doubt in doubts)
+    found = set()
+    for n, doubt in enumerate(doubts):
+        if (doubt.parent < 0 or doubt.parent in found) and 0 < everything <= 2 * running[n] and (heads[n] or not outside):
+            found.add(n)
+            outside += doubt.running
+    return frozenset(doubts[n].at for n in found)
+
+
+def read_page(html: str, wrapped: frozenset[int] | None = None) -> Page:
+    """The blocks of text outside scripts, menus, notices and the like.
+
+    Elements that begin at ``wrapped`` count whatever their names are; by
+    default, those that turn out to be wrapped around the article.
+    """
+    page, doubts = Page(containers=[("", -1)]), []
     stack = [Element("", "", False, 0)]
     parts: list[str] = []
     in_links = 0
@@ -85,6 +124,8 @@ def read_page(html: str) -> Page:
             parts.append(text)
             if any(element.tag == "a" for element in stack[-4:]):
                 in_links += len(text)
+        elif stack[-1].doubt >= 0 and not stack[-1].boilerplate and not any(element.tag == "a" for element in stack[-4:]):
+            doubts[stack[-1].doubt].running += len(html[at:match.start() if match else len(html)].strip())
         if not match:
             break
         at, tag = match.end(), (match[2] or "").lower()
@@ -108,15 +149,25 @@ def read_page(html: str) -> Page:
         parent = stack[-1]
         names = _attribute(NAMES, match[3]) if match[3] else []
         path, container = parent.path, parent.container
-        skipped = parent.skipped or tag in BOILERPLATE or not NOISE.isdisjoint(names)
+        boilerplate, doubt, noisy = parent.boilerplate or tag in BOILERPLATE, parent.doubt, not NOISE.isdisjoint(names)
+        ruled_out = noisy and tag not in NEVER_NOISE and at not in (wrapped or ())
+        if ruled_out and not boilerplate:
+            doubts.append(Doubt(at, doubt))
+            doubt = len(doubts) - 1
+        if doubt >= 0 and (tag in ("h1", "main") or tag == "article" and not noisy):
+            doubts[doubt].heads = True
+        skipped = parent.skipped or boilerplate or ruled_out
         if tag in CONTAINERS and not skipped:
             classes = ".".join(re.sub(r"\d+", "0", name) for name in _attribute(CLASS, match[3]))
             path = f"{path}/{tag}.{classes}" if classes else f"{path}/{tag}"
             page.containers.append((path, container))
             container = len(page.containers) - 1
-        stack.append(Element(tag, path, skipped, container))
+        stack.append(Element(tag, path, skipped, container, boilerplate, doubt))
     if not stack[-1].skipped:
         end_block()
+    if wrapped is None and doubts:
+        found = wrappers(doubts, sum(max(0, len(text) - links) for _, text, links in page.blocks))
+        return read_page(html, found) if found else page
     return page
 
 
