@@ -17,7 +17,7 @@ URL_RULES = [
     Rule("block", "net", "/fr/"),
 ]
 # Words in host names of advertising, adult, gambling and link-farm sites.
-UNWANTED_HOSTS = "ads-|adult|bets|casino|pills|spam"
+UNWANTED_HOSTS = r"(?<![\p{L}\p{N}])(?:ads|adult|bets|casino|pills|spam)(?![\p{L}\p{N}])"
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,11 +63,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which page addresses to crawl, by fixed rules and the unwanted hosts among them."""
+def url_verdicts(spark: SparkSession, folder: str, blocked_hosts: DataFrame | None = None) -> DataFrame:
+    """Which page addresses to crawl, by fixed rules and a blocklist.
+
+    ``blocked_hosts`` (column host) is the list to use; without one, it is
+    the pages' own hosts that have an unwanted word in their name.
+    """
     pages = read_table(spark, folder, "pages")
-    hosts = pages.select(main_text.url_host("url").alias("host"))
-    return judge_urls(pages, URL_RULES, hosts.filter(F.col("host").rlike(UNWANTED_HOSTS)))
+    if blocked_hosts is None:
+        hosts = pages.select(main_text.url_host("url").alias("host"))
+        blocked_hosts = hosts.filter(F.col("host").rlike(UNWANTED_HOSTS))
+    return judge_urls(pages, URL_RULES, blocked_hosts)
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
