@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, lm_scoring, main_text, packing, pseudonyms, quality, secret_scan, simhash, toxicity
+from ledgerflow.llm import (decontamination, exact_copies, lm_scoring, main_text, packing, phrases, pseudonyms, quality,
+                            secret_scan, simhash, toxicity, whitening)
 from ledgerflow.llm.url_filter import Rule, judge_urls
 from ledgerflow.sources.tables import read_table
 
@@ -102,3 +103,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     # One plan at every size: a small label table would otherwise be broadcast.
     known = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
     return lm_scoring.cross_entropy_difference(known, F.col("quality") == 1)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    copies = exact_copies.exact_copies(read_table(spark, folder, "documents"))
+    return copies.withColumn("text_sha256", F.lower(F.hex("text_sha256")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first components of every embedding, uncorrelated and of equal variance.
+
+    ``deviation`` is null where it doesn't fit 64 bits.
+    """
+    values = whitening.whitened_vectors(read_table(spark, folder, "embeddings"))
+    return values.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
