@@ -41,9 +41,9 @@ NO_LANGUAGE = "und"
 # Punctuation and line breaks end a piece of text.
 PIECE_BYTES = ASCII_LOWER.translate(bytes(
     0x0A if chr(b) in ".,;:!?\n\x0b\x0c\r" else 0x20 if chr(b) == "\t" else b for b in range(256)))
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 # Words in which a task counts phrases before it passes them on.
-COUNTED_AT_ONCE = 1 << 22
+COUNTED_AT_ONCE = 1 << 21
 BITMAP_BITS = 1 << 27
 # Stands between pieces in the relation.
 BORDER = 0
@@ -106,20 +106,23 @@ def starts_of(words: np.ndarray, length: int) -> np.ndarray:
 
 def distinct_phrases(words: np.ndarray, length: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The phrases of ``length`` words, one array per word, and how often each occurs."""
-    coded = pa.array(words).dictionary_encode()
-    codes, size, starts = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary), starts_of(words, length)
-    keys, shorter = codes[starts], []
+    coded, starts = pa.array(words).dictionary_encode(), starts_of(words, length)
+    codes, dictionary = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+    keys, shorter = codes[starts].astype(np.int64), []
     for later in range(1, length):
-        known = pa.array(keys).dictionary_encode()
-        shorter.append(known.dictionary.to_numpy())
-        keys = known.indices.to_numpy().astype(np.int64) * size + codes[starts + later]
-    counts = pa.array(keys).value_counts()
-    keys, columns = counts.field("values").to_numpy(), []
-    for known in reversed(shorter):
-        columns.append(keys % size)
-        keys = known[keys // size]
-    dictionary = coded.dictionary.to_numpy()
-    return [dictionary[column] for column in (keys, *reversed(columns))], counts.field("counts").to_numpy()
+        if later > 1:
+            known, keys = np.unique(keys, return_inverse=True)
+            shorter.append(known)
+        keys *= len(dictionary)
+        keys += codes[starts + later]
+    keys, counts = np.unique(keys, return_counts=True)
+    columns = []
+    for later in range(1, length):
+        columns.append(dictionary[keys % len(dictionary)])
+        keys //= len(dictionary)
+        if shorter:
+            keys = shorter.pop()[keys]
+    return [dictionary[keys], *reversed(columns)], counts
 
 
 def bits_of(columns: list[np.ndarray]) -> np.ndarray:
