@@ -43,7 +43,7 @@ PIECE_BYTES = ASCII_LOWER.translate(bytes(
     0x0A if chr(b) in ".,;:!?\n\x0b\x0c\r" else 0x20 if chr(b) == "\t" else b for b in range(256)))
 TEXT_BYTES = 4 << 20
 # Words in which a task counts phrases before it passes them on.
-COUNTED_AT_ONCE = 1 << 21
+COUNTED_AT_ONCE = 1 << 20
 BITMAP_BITS = 1 << 27
 # Stands between pieces in the relation.
 BORDER = 0
@@ -194,20 +194,19 @@ def phrase_counts(relation: DataFrame, length: int, min_count: int) -> DataFrame
     names = [f"w{i}" for i in range(length)]
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
+        waiting = np.zeros(0, np.int64)
 
-        def counted() -> pa.RecordBatch:
-            columns, counts = distinct_phrases(np.concatenate(waiting), length)
-            waiting.clear()
+        def counted(words: np.ndarray) -> pa.RecordBatch:
+            columns, counts = distinct_phrases(words, length)
             return pa.RecordBatch.from_arrays([pa.array(column) for column in (*columns, counts)], [*names, "a"])
 
         for batch in batches:
             for words in batch.column(0):
-                waiting.append(np.frombuffer(words.as_buffer(), np.int64))
-                if sum(map(len, waiting)) >= COUNTED_AT_ONCE:
-                    yield counted()
-        if waiting:
-            yield counted()
+                waiting = np.append(waiting, np.frombuffer(words.as_buffer(), np.int64))
+                if len(waiting) >= COUNTED_AT_ONCE:
+                    yield counted(waiting)
+                    waiting = waiting[:0].copy()
+        yield counted(waiting)
 
     partial = relation.mapInArrow(tally, ", ".join(f"{name} long" for name in (*names, "a")))
     return saved(partial.groupBy(*names).agg(F.sum("a").alias("a")).filter(F.col("a") >= min_count), "phrases")
