@@ -44,6 +44,8 @@ PIECE_BYTES = ASCII_LOWER.translate(bytes(
 TEXT_BYTES = 4 << 20
 # Words in which a task counts phrases before it passes them on.
 COUNTED_AT_ONCE = 1 << 20
+# Words in a row of the stored relation: Parquet needs many rows to a page.
+ROW_WORDS = 1 << 13
 BITMAP_BITS = 1 << 27
 # Stands between pieces in the relation.
 BORDER = 0
@@ -165,6 +167,24 @@ def where_frequent(words: np.ndarray, length: int, bitmap: np.ndarray) -> np.nda
     return stretches
 
 
+def cut(words: np.ndarray, size: int) -> list[np.ndarray]:
+    """``words`` in parts of about ``size`` words, each ending with a border."""
+    ends = np.flatnonzero(words == BORDER) + 1
+    cuts = np.unique(ends[np.searchsorted(ends, np.arange(size, len(words), size))])
+    return np.split(words, cuts[cuts < len(words)])
+
+
+def relation_rows(words: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"words": pa.array([row.tobytes() for row in cut(words, ROW_WORDS)], pa.binary())})
+
+
+def related_words(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The words in stored rows of the relation, many rows at a time."""
+    for batch in batches:
+        offsets, data = batch.column(0).buffers()[1:]
+        yield from cut(np.frombuffer(data, np.int64, np.frombuffer(offsets, np.int32)[batch.num_rows] // 8), COUNTED_AT_ONCE)
+
+
 def occurrences(docs: DataFrame, numbering: int, frequent: Broadcast) -> DataFrame:
     """The stored relation: ``words`` holds the numbers of frequent words in the order
     of piece and position, with a border wherever neighbours weren't neighbours in the text."""
@@ -173,7 +193,7 @@ def occurrences(docs: DataFrame, numbering: int, frequent: Broadcast) -> DataFra
             words, begins = words_of(texts)
             coded = words.dictionary_encode()
             placed = np.insert(numbers(lang, coded.dictionary, numbering)[coded.indices.to_numpy()], begins, BORDER)
-            yield pa.RecordBatch.from_pydict({"words": [where_frequent(placed, 1, frequent.value).tobytes()]})
+            yield relation_rows(where_frequent(placed, 1, frequent.value))
 
     return saved(docs.mapInArrow(read, "words binary"), "occurrences")
 
@@ -181,10 +201,8 @@ def occurrences(docs: DataFrame, numbering: int, frequent: Broadcast) -> DataFra
 def reduced(relation: DataFrame, length: int, frequent: Broadcast) -> DataFrame:
     """The stored relation, reduced to places of frequent phrases of ``length`` words."""
     def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in batch.column(0):
-                stretches = where_frequent(np.frombuffer(words.as_buffer(), np.int64), length, frequent.value)
-                yield pa.RecordBatch.from_pydict({"words": [stretches.tobytes()]})
+        for words in related_words(batches):
+            yield relation_rows(where_frequent(words, length, frequent.value))
 
     return saved(relation.mapInArrow(reduce, "words binary"), "occurrences")
 
@@ -194,19 +212,9 @@ def phrase_counts(relation: DataFrame, length: int, min_count: int) -> DataFrame
     names = [f"w{i}" for i in range(length)]
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = np.zeros(0, np.int64)
-
-        def counted(words: np.ndarray) -> pa.RecordBatch:
+        for words in related_words(batches):
             columns, counts = distinct_phrases(words, length)
-            return pa.RecordBatch.from_arrays([pa.array(column) for column in (*columns, counts)], [*names, "a"])
-
-        for batch in batches:
-            for words in batch.column(0):
-                waiting = np.append(waiting, np.frombuffer(words.as_buffer(), np.int64))
-                if len(waiting) >= COUNTED_AT_ONCE:
-                    yield counted(waiting)
-                    waiting = waiting[:0].copy()
-        yield counted(waiting)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (*columns, counts)], [*names, "a"])
 
     partial = relation.mapInArrow(tally, ", ".join(f"{name} long" for name in (*names, "a")))
     return saved(partial.groupBy(*names).agg(F.sum("a").alias("a")).filter(F.col("a") >= min_count), "phrases")
