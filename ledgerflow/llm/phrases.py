@@ -36,6 +36,7 @@ MAX_WORDS = 3
 # A phrase is dropped if a longer one takes this percentage of its occurrences.
 ABSORBED_PERCENT = 50
 FIRST = 2000
+RANKED_PARTS = 32
 NO_LANGUAGE = "und"
 
 # Punctuation and line breaks end a piece of text.
@@ -256,8 +257,8 @@ def not_absorbed(candidates: dict[int, DataFrame], length: int, percent: int) ->
 
 
 def first_of_each(rows: DataFrame, group: str, order: list[Column], first: int) -> DataFrame:
-    """The ``first`` rows of each group with their ``rank``; large groups are cut down in parts."""
-    part = F.pmod(F.xxhash64("phrase"), F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    """The ``first`` rows of each group with their ``rank``; groups are cut down in parts before."""
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
     place = F.row_number().over(Window.partitionBy(group, "part").orderBy(*order))
     few = rows.withColumn("part", part).withColumn("place", place).filter(F.col("place") <= first)
     return (few.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long"))
