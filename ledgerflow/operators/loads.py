@@ -9,7 +9,7 @@ from __future__ import annotations
 import dataclasses
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import between_inclusive, ts_literal
@@ -123,17 +123,35 @@ def with_batches(rows: DataFrame, last_id: int, size: int) -> DataFrame:
         "batch_no", F.floor((F.col("id") - F.lit(last_id) - F.lit(1)) / F.lit(size)).cast("bigint"))
 
 
-def wide_rows(source: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Transactions initiated in [start, end] in the 86-column wide shape.
+def wide_source(source: DataFrame, condition: Column) -> DataFrame:
+    """The transactions to load, with the columns the wide target takes; copies of a row count once.
 
-    The window is applied to the raw timestamp before any formatting, so it is
-    pushed into the scan, and only the mapped columns are read. Copies of a
-    row load once.
+    A condition on raw timestamps with literal bounds is pushed into the scan.
     """
-    picked = in_window(source, "initiated", start, end).select(*WIDE_SPEC.source_columns).distinct()
+    return source.where(condition).select(*WIDE_SPEC.source_columns).distinct()
+
+
+def as_wide(picked: DataFrame) -> DataFrame:
+    """Picked transactions in the 86-column wide shape."""
     return conform(picked, WIDE_SPEC)
 
 
+def wide_rows(source: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Transactions initiated in [start, end] in the 86-column wide shape."""
+    return as_wide(wide_source(source, between_inclusive("initiated", start, end)))
+
+
+def uncovered(windows: DataFrame) -> DataFrame:
+    """The longest stretches between ``windows`` (window_start, window_end) that none covers.
+
+    Their ends are covered times themselves. There is one window per load, so
+    the table is small. Windows that touch or overlap leave no gap.
+    """
+    before = F.max("window_end").over(Window.orderBy("window_start", "window_end").rowsBetween(Window.unboundedPreceding, -1))
+    return (windows.select(before.alias("covered_until"), "window_start").where("window_start > covered_until")
+            .select(F.col("covered_until").alias("window_start"), F.col("window_start").alias("window_end")))
+
+
 def holder_rows(holders: DataFrame, start: datetime, end: datetime,
                 skip_ids: DataFrame | None = None) -> DataFrame:
     """Holders created in [start, end] in the 58-column holder-and-tag shape.

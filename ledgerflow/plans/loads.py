@@ -195,3 +195,16 @@ RESUME_WINDOWED_LOAD_SQL = LOAD_HOLDERS_SQL
 ASSIGN_SURROGATE_IDS_SQL = """
 SELECT id, row_number() OVER (ORDER BY created ASC NULLS LAST, id) AS surrogate_id FROM holders
 """
+
+# Three missed nights leave two gaps, each between the windows of the runs around it.
+LOAD_MISSED_WINDOWS_SQL = """
+WITH runs AS (
+  SELECT TIMESTAMP '2024-01-02 12:00:00' + i * INTERVAL 1 DAY AS as_of, i FROM range(0, 30) r(i)
+  WHERE i + 2 NOT IN (10, 11, 20)),
+wins AS (SELECT as_of - CASE WHEN i = 0 THEN INTERVAL 30 DAY ELSE INTERVAL 1 DAY END AS s, as_of AS e FROM runs),
+gaps AS (
+  SELECT max(e) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS window_start, s AS window_end FROM wins)
+SELECT window_start, window_end,
+       (SELECT count(DISTINCT id) FROM switch_txns WHERE initiated > window_start AND initiated < window_end) AS rows_loaded
+FROM gaps WHERE window_end > window_start
+"""

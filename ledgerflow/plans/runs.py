@@ -4,7 +4,8 @@ Order of steps for every load: decide what to load, build the rows, append
 them, and only after the append succeeded touch the bookkeeping (checkpoint
 and run log). A failure in between raises and leaves the state as it was, so
 a rerun starts from the same point; the incremental and resumed loads then
-append only what is missing.
+append only what is missing. Windowed loads commit their rows, run-log entry,
+report and window together.
 """
 
 from __future__ import annotations
@@ -13,23 +14,29 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import ts_literal
 from ledgerflow.operators import bookkeeping as book
 from ledgerflow.operators import loads
 from ledgerflow.operators.targets import HOLDERTAGS, NARROW, WIDE
 from ledgerflow.plans.loads import AS_OF, LAG_DAYS
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_table
-from ledgerflow.sources.warehouse import REPORT_SCHEMA, RUN_LOG_SCHEMA, Warehouse
+from ledgerflow.sources.warehouse import REPORT_SCHEMA, RUN_LOG_SCHEMA, WINDOWS_SCHEMA, Warehouse
 
 LOG = logging.getLogger(__name__)
 
 NARROW_TARGET = "transaction"
 WIDE_TARGET = "transactions"
 HOLDERTAGS_TARGET = "holdertags"
+GAPS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, rows_loaded bigint"
+# Nightly runs of January 2024, three of which were missed.
+JANUARY_RUNS = [datetime(2024, 1, day, 12) for day in range(2, 32) if day not in (10, 11, 20)]
 
 
 @dataclass
@@ -96,15 +103,22 @@ def run_narrow_load(source: DataFrame, wh: Warehouse, department: str = "bespoke
 def run_windowed_load(spark: SparkSession, folder: str, wh: Warehouse, job: str,
                       as_of: datetime = AS_OF, loaded: bool | None = None,
                       window: tuple[datetime, datetime] | None = None,
-                      skip_ids: DataFrame | None = None) -> LoadResult:
+                      skip_ids: DataFrame | None = None, run: str | None = None) -> LoadResult:
     """One windowed load (``bespoke`` wide transactions, ``holder`` or ``tag``).
 
     The backfill-or-daily choice comes from whether the target already holds
     the job's label, unless ``loaded`` or an explicit ``window`` (a retry of a
-    failed run) is given. The run-log row and the completeness report, whose
-    column counts are taken during the write, are kept after a successful append.
+    failed run) is given. The rows, the run-log row, the window and the
+    completeness report, whose column counts are taken during the write, become
+    visible together: a load that stops before that has added nothing.
+
+    ``run`` names the load (the night's date, say). A named load that is
+    already complete isn't done again; its first result is returned.
     """
     target_name, schema = (WIDE_TARGET, WIDE) if job == "bespoke" else (HOLDERTAGS_TARGET, HOLDERTAGS)
+    name = run and f"{job} {run}"
+    if name and (done := wh.run_commit(name)):
+        return LoadResult(job, wh.run_log(done).first()["rows_loaded"], wh.read(target_name, schema, done), wh.reports(done))
     if window is None:
         if loaded is None:
             loaded = wh.has(target_name) and loads.label_loaded(wh.read_target(target_name, schema), job)
@@ -122,16 +136,44 @@ def run_windowed_load(spark: SparkSession, folder: str, wh: Warehouse, job: str,
     else:
         raise ValueError(f"unknown windowed job {job!r}")
     filled = {f"filled_{n}": F.count(F.col(c)) for n, c in enumerate(schema.fieldNames())}
-    marks = wh.append_observed(target_name, rows, **filled)
-    written = int(marks["rows"])
-    wh.log_run(job, as_of, written)
-    counts = [(job, as_of, column, written, int(marks.get(f"filled_{n}") or 0))
-              for n, column in enumerate(schema.fieldNames())]
-    report = spark.createDataFrame(counts, REPORT_SCHEMA)
-    wh.save_report(report)
+    with wh.commit(name) as change:
+        marks = change.append(target_name, rows, ("department",), **filled)
+        written = int(marks["rows"])
+        change.log_run(job, as_of, written)
+        change.note("load_windows", window_rows(spark, job, [window]))
+        counts = [(job, as_of, column, written, int(marks.get(f"filled_{n}") or 0))
+                  for n, column in enumerate(schema.fieldNames())]
+        report = spark.createDataFrame(counts, REPORT_SCHEMA)
+        change.note("load_reports", report)
     return LoadResult(job, written, rows, report, backlog)
 
 
+def window_rows(spark: SparkSession, job: str, windows: list[tuple[datetime, datetime]]) -> DataFrame:
+    return spark.createDataFrame([(job, *window) for window in windows], WINDOWS_SCHEMA)
+
+
+def fill_gaps(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+    """Load the transactions of all times that no wide load has covered.
+
+    Returns one row per gap between covered windows, with the transactions
+    loaded for it. One scan finds the rows of all gaps; they are committed
+    with a run-log row and a window for each, so the next call finds no gap.
+    """
+    gaps = [tuple(gap) for gap in loads.uncovered(wh.windows().filter(F.col("script_name") == "bespoke")).collect()]
+    if not gaps:
+        return spark.createDataFrame([], GAPS_SCHEMA)
+    inside = [(F.col("initiated") > ts_literal(start)) & (F.col("initiated") < ts_literal(end)) for start, end in gaps]
+    picked = loads.wide_source(read_table(spark, folder, "switch_txns"), reduce(or_, inside))
+    found = Observation("gap_rows")
+    counted = picked.observe(found, *[F.count_if(gap).alias(f"gap_{n}") for n, gap in enumerate(inside)])
+    with wh.commit() as change:
+        change.append(WIDE_TARGET, loads.as_wide(counted), ("department",))
+        rows = [(start, end, int(found.get[f"gap_{n}"])) for n, (start, end) in enumerate(gaps)]
+        change.note("run_log", spark.createDataFrame([("bespoke", end, count) for _, end, count in rows], RUN_LOG_SCHEMA))
+        change.note("load_windows", window_rows(spark, "bespoke", gaps))
+    return spark.createDataFrame(rows, GAPS_SCHEMA)
+
+
 def run_daily(spark: SparkSession, folder: str, wh: Warehouse, as_of: datetime = AS_OF,
               loaded: dict[str, bool] | None = None) -> DataFrame:
     """The nightly run: wide transactions, holders and tags for one ``as_of``.
@@ -222,6 +264,22 @@ def load_transactions_wide_run(spark: SparkSession, folder: str, as_of: datetime
     return wh.read_target(WIDE_TARGET, WIDE)
 
 
+def load_missed_windows(spark: SparkSession, folder: str, runs: list[datetime] = JANUARY_RUNS,
+                        wh: Warehouse | None = None) -> DataFrame:
+    """Catch up after missed nights: load the transactions of times no run covered.
+
+    ``runs`` are the clocks of earlier nightly runs that succeeded, for a
+    warehouse that holds none of its own windows yet: the first covered 30
+    days, each later one a day. Returns one row per gap with the rows loaded.
+    """
+    wh = wh or fresh_warehouse(spark, "load_missed_windows")
+    if runs:
+        windows = [loads.load_window(as_of, loaded=n > 0) for n, as_of in enumerate(sorted(set(runs)))]
+        with wh.commit() as change:
+            change.note("load_windows", window_rows(spark, "bespoke", windows))
+    return fill_gaps(spark, folder, wh)
+
+
 def load_transactions_narrow_run(spark: SparkSession, folder: str,
                                  department: str = "bespoke", wh: Warehouse | None = None) -> DataFrame:
     """Full narrow load into the target with checkpoints; returns the target."""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import bookkeeping as book
 from ledgerflow.operators import loads
-from ledgerflow.operators.targets import HOLDERTAGS, NARROW
+from ledgerflow.operators.targets import HOLDERTAGS, NARROW, WIDE
 from ledgerflow.plans import runs
 from ledgerflow.sources.schemas import HOLDERS, SWITCH_TXNS
+from ledgerflow.sources import warehouse
 from ledgerflow.sources.warehouse import Warehouse
 
 AS_OF = dt.datetime(2024, 1, 31, 12, 0, 0)
@@ -242,3 +243,68 @@ def test_times_do_not_follow_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows[0].created == "2024-03-10 02:30:05"
+
+
+@pytest.mark.parametrize("stops_at", ["run_log", "load_windows", "load_reports", "commit"])
+def test_a_stopped_load_adds_nothing_twice(spark, wh, scratch, monkeypatch, stops_at):
+    folder = os.path.join(scratch, "src")
+    txns(spark, range(8), AS_OF - dt.timedelta(days=2)).write.parquet(os.path.join(folder, "switch_txns.parquet"))
+    append = warehouse.Commit.append
+
+    def stop(change, name, *args, **kwargs):
+        if name == stops_at:
+            raise RuntimeError("stopped")
+        return append(change, name, *args, **kwargs)
+
+    def stop_before_commit(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(warehouse.Commit, "append", stop)
+        if stops_at == "commit":
+            patch.setattr(warehouse, "touch", stop_before_commit)
+        runs.run_windowed_load(spark, folder, wh, "bespoke", AS_OF)
+    assert not wh.has(runs.WIDE_TARGET) and wh.run_log().count() == wh.reports().count() == 0
+    assert runs.run_windowed_load(spark, folder, wh, "bespoke", AS_OF).rows_loaded == 8
+    assert wh.read_target(runs.WIDE_TARGET, WIDE).count() == 8
+    assert [r.rows_loaded for r in wh.run_log().collect()] == [8]
+
+
+def test_a_named_load_is_done_once(spark, wh, scratch):
+    folder = os.path.join(scratch, "src")
+    txns(spark, range(5), AS_OF - dt.timedelta(hours=2)).write.parquet(os.path.join(folder, "switch_txns.parquet"))
+    first = runs.run_windowed_load(spark, folder, wh, "bespoke", AS_OF, run="2024-01-31")
+    again = runs.run_windowed_load(spark, folder, wh, "bespoke", AS_OF, run="2024-01-31")
+    assert first.rows_loaded == again.rows_loaded == again.rows.count() == 5
+    assert again.report.count() == len(WIDE.fields)
+    assert wh.read_target(runs.WIDE_TARGET, WIDE).count() == 5 and wh.run_log().count() == 1
+    assert runs.run_windowed_load(spark, folder, wh, "bespoke", AS_OF, run="2024-02-01").rows_loaded == 5
+
+
+def test_missed_windows_are_loaded_once(spark, wh, scratch):
+    folder = os.path.join(scratch, "src")
+    day = dt.timedelta(days=1)
+    # Runs on days 0, 1 and 4: the time between day 1 and day 3 is missing.
+    clocks = [AS_OF + n * day for n in (4, 0, 1, 1)]
+    times = [AS_OF + day, AS_OF + day + dt.timedelta(microseconds=1), AS_OF + 2 * day, AS_OF + 3 * day, AS_OF + 9 * day, None]
+    source = txns(spark, [0], times[0])
+    for n, when in enumerate(times[1:], 1):
+        source = source.unionByName(txns(spark, [n, n], when))
+    source.write.parquet(os.path.join(folder, "switch_txns.parquet"))
+    gaps = runs.load_missed_windows(spark, folder, clocks, wh).collect()
+    assert [tuple(r) for r in gaps] == [(AS_OF + day, AS_OF + 3 * day, 2)]
+    assert sorted(r.department_table_id for r in wh.read_target(runs.WIDE_TARGET, WIDE).collect()) == [1, 2]
+    assert [(r.script_name, r.rows_loaded) for r in wh.run_log().collect()] == [("bespoke", 2)]
+    assert runs.load_missed_windows(spark, folder, clocks, wh).count() == 0
+    assert runs.load_missed_windows(spark, folder, [], runs.fresh_warehouse(spark, "none")).count() == 0
+    assert wh.read_target(runs.WIDE_TARGET, WIDE).count() == 2
+
+
+def test_gaps_follow_the_loads_own_windows(spark, wh, scratch):
+    folder = os.path.join(scratch, "src")
+    txns(spark, [1, 2], AS_OF + dt.timedelta(days=2)).unionByName(txns(spark, [3], AS_OF)) \
+        .write.parquet(os.path.join(folder, "switch_txns.parquet"))
+    for days in (0, 5):  # four nights are missed between these runs
+        runs.run_windowed_load(spark, folder, wh, "bespoke", AS_OF + dt.timedelta(days=days))
+    assert [r.rows_loaded for r in runs.fill_gaps(spark, folder, wh).collect()] == [2]
+    assert runs.fill_gaps(spark, folder, wh).count() == 0
