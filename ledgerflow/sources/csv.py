@@ -3,12 +3,15 @@ and imports that set aside lines that do not parse."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.files import list_dirs
+from ledgerflow.sources.csv_records import csv_records
+from ledgerflow.sources.files import hadoop_fs, path_exists
 
 CORRUPT = "_corrupt_record"
 
@@ -31,46 +34,50 @@ ROUND_TRIP = {
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Every cell as text, blanks kept, in the header's column names."""
-    return spark.read.options(**ROUND_TRIP).csv(path)
+    # Only the header is read for the names.
+    names = spark.read.options(**ROUND_TRIP).csv(path).columns
+    return read_csv_typed(spark, path, StructType([StructField(name, StringType()) for name in names]))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Typed columns: from ``schema`` when given (no inference pass), else inferred."""
-    reader = spark.read.options(**ROUND_TRIP)
-    if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).csv(path)
+    """Typed columns: from ``schema`` when given, else inferred.
 
-
-def _export_versions(spark: SparkSession, path: str) -> list[int]:
-    names = list_dirs(spark, path)
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("export=") and n[7:].isdigit())
+    With a schema, a large file is read by many tasks even where its text
+    holds line breaks (see ``sources.csv_records``). Inference reads each file
+    in one task; use it for small files only.
+    """
+    if schema is None:
+        return spark.read.options(**ROUND_TRIP).option("inferSchema", "true").csv(path)
+    cells = F.from_csv("record", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), ROUND_TRIP)
+    return csv_records(spark, path).select(cells.alias("cells")).select("cells.*")
 
 
 def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> str:
-    """Write header CSV files in the given column order as the new export at ``path``.
+    """Write header CSV files in the given column order as the export at ``path``.
 
-    Each export goes to a new numbered folder under ``path`` and becomes the
-    one ``read_export`` returns, so a later export replaces an earlier one
-    without deleting anything a reader may still be using. Each task writes
-    its own file; nothing is gathered on one task. Returns the folder written.
+    The files are written beside ``path`` first, so that readers of ``path``
+    see a whole export at any time. An earlier export isn't deleted: it is
+    moved aside to ``<path>.replaced-<id>`` when the new one takes its place.
+    Each task writes its own file. Returns ``path``.
     """
-    spark = df.sparkSession
-    versions = _export_versions(spark, path)
-    out = f"{path.rstrip('/')}/export={(versions[-1] + 1) if versions else 1}"
-    df.select(*(columns or df.columns)).write.mode("errorifexists").options(**ROUND_TRIP).csv(out)
-    return out
+    spark, path, run = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    df.select(*(columns or df.columns)).write.mode("errorifexists").options(**ROUND_TRIP).csv(f"{path}.new-{run}")
+    if path_exists(spark, path):
+        _move(spark, path, f"{path}.replaced-{run}")
+    _move(spark, f"{path}.new-{run}", path)
+    return path
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, where = hadoop_fs(spark, source)
+    if not fs.rename(where, hadoop_fs(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType,
                 columns: list[str] | None = None) -> DataFrame:
-    """Read the newest export at ``path`` (or an export folder itself) with
-    its schema, in the exported column order."""
-    order = columns or schema.fieldNames()
-    ordered = StructType([schema[c] for c in order])
-    versions = _export_versions(spark, path)
-    folder = f"{path.rstrip('/')}/export={versions[-1]}" if versions else path
-    return read_csv_typed(spark, folder, ordered)
+    """Read the export at ``path`` with its schema, in the exported column order."""
+    return read_csv_typed(spark, path, StructType([schema[c] for c in columns or schema.fieldNames()]))
 
 
 def read_with_quarantine(spark: SparkSession, path: str, schema: StructType,
@@ -80,7 +87,10 @@ def read_with_quarantine(spark: SparkSession, path: str, schema: StructType,
     ``quarantine_path`` (their text in ``line``, beside the fields that did
     parse) and are left out of the result.
 
-    The header is checked against the schema's names and blanks are kept.
+    Each line is a row, so an unclosed quote costs no line but its own, and a
+    large file is read by many tasks; text with line breaks needs
+    ``read_csv_typed``. The header is checked against the schema's names and
+    blanks are kept.
     The file is parsed once: every line is written to ``staging_path`` (by
     default a new folder under the work root), split by whether it parsed,
     and the result reads the valid part back. So the parse is not repeated
@@ -89,6 +99,7 @@ def read_with_quarantine(spark: SparkSession, path: str, schema: StructType,
     staging_path = staging_path or new_run_dir(spark, "csv_import")
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
     raw = (spark.read.options(**ROUND_TRIP)
+           .option("multiLine", "false")
            .option("mode", "PERMISSIVE")
            .option("enforceSchema", "false")
            .option("columnNameOfCorruptRecord", CORRUPT)

@@ -5,6 +5,7 @@ import os
 import random
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import purchases as ops
@@ -157,3 +158,45 @@ def test_high_water_mark_statements():
         "SELECT COALESCE(MAX(id), 0) AS last_id FROM switch.transactions"
     assert high_water_mark_sql("t", "id", "institution") == \
         "SELECT institution, MAX(id) AS last_id, COUNT(DISTINCT id) AS rows FROM t GROUP BY institution"
+
+
+ODD_CELLS = ["plain", "two\nlines", "\"quoted\"\r\nand\n\n\"broken\"", " blank ", "comma, and \"", "\n", "é\u2028x", None, "a\\b"]
+
+
+@pytest.mark.parametrize("block", [333, 3000])
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch, block):
+    # Made-up cells whose quotes and line breaks fall on the borders of small blocks.
+    rows = [(n, ODD_CELLS[n % 9], dt.datetime(2024, 1, 2, 3, 4, 5, n), ODD_CELLS[n * 7 % 9]) for n in range(200)]
+    table = spark.createDataFrame(rows, "id bigint, t string, at timestamp_ntz, u string").coalesce(1)
+    path = csvio.export_csv(table, os.path.join(scratch, "out"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    try:
+        tasks = spark.read.option("lineSep", "\n").text(path).rdd.getNumPartitions()
+        back = csvio.read_csv_typed(spark, path, table.schema).collect()
+        texts = csvio.read_csv_strings(spark, path)
+        assert texts.columns == table.columns and texts.count() == 200
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert tasks > 4
+    plain = spark.read.options(**csvio.ROUND_TRIP).schema(table.schema).csv(path).collect()
+    assert sorted(map(tuple, back)) == sorted(map(tuple, plain)) == sorted(rows)
+
+
+def test_an_unclosed_quote_costs_one_line(spark, scratch):
+    path = os.path.join(scratch, "feed.csv")
+    # Made-up feed lines; the third has a quote that is never closed.
+    lines = [f'{n},Ann,{chr(34) if n == 3 else ""}Fig,2024-01-02,5,1,30,no,fruit' for n in range(1, 11)]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join([",".join(PURCHASE_LINES.fieldNames()), *lines]))
+    good = csvio.read_with_quarantine(spark, path, PURCHASE_LINES, os.path.join(scratch, "bad")).collect()
+    assert sorted(r.line_no for r in good) == [1, 2, *range(4, 11)]
+    assert [r.line for r in spark.read.parquet(os.path.join(scratch, "bad")).collect()] == [lines[2]]
+
+
+def test_a_plain_read_sees_the_newest_export_only(spark, scratch):
+    path = os.path.join(scratch, "out")
+    for value in ("old", "new"):
+        csvio.export_csv(spark.createDataFrame([(value,)], "t string"), path)
+    assert [r.t for r in spark.read.option("header", "true").csv(path).collect()] == ["new"]
