@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, chain, repeat
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 450_000
+KNOWN_WORDS = 1_000_000
 WORDS_AT_ONCE = 8_192
 BATCH_BYTES = 4 << 20
 
@@ -33,10 +33,15 @@ PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
 
 
+# Western letters give the same ids in either case, and a full stop or comma
+# after them is always a token of its own.
+WESTERN = "^[A-Za-zªµºÀ-ÖØ-öø-ÿ]+[.,]?$"
+
+
 class WordTokenizer:
-    """Ids of texts, with a bounded memory of encoded words."""
+    """Ids of texts, with a bounded memory of encoded words, kept in Arrow and numpy."""
 
-    MARKS = {"": 0, ".": 1, ",": 2}
+    MARKS = (".", ",")
 
     def __init__(self, path: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(path)
@@ -46,60 +51,49 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.bodies: dict[str, int] = {}
-        # Entry 0 is empty, 1 and 2 are the marks, 3 ends a document.
-        marks = [self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in self.MARKS]
+        self.known = pa.array([], pa.string())
+        # Entry 0 is empty, 1 and 2 are the marks, 3 ends a document; known words follow.
+        marks = [self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", *self.MARKS)]
         self.ids = np.array([*chain(*marks), self.end_id], np.uint32)
         self.lengths = np.array([*map(len, marks), 1])
         self.starts = np.cumsum(self.lengths) - self.lengths
 
-    def _encode_bodies(self, tokenizer: Tokenizer, bodies: list[str]) -> None:
+    def _learn(self, tokenizer: Tokenizer, words: pa.Array, spelled: Iterable[str]) -> None:
+        """Remember ``words``, which ``tokenizer`` takes as ``spelled``."""
         ids, lengths = [self.ids], np.zeros(0, np.int64)
-        for few in batched(bodies, WORDS_AT_ONCE):
+        for few in batched(spelled, WORDS_AT_ONCE):
             encoded = [code.ids for code in tokenizer.encode_batch_fast(list(few), add_special_tokens=False)]
             lengths = np.append(lengths, np.fromiter(map(len, encoded), np.int64, len(encoded)))
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        self.bodies.update(zip(bodies, range(len(self.lengths), len(self.lengths) + len(bodies))))
+        self.known = pa.concat_arrays([self.known, words])
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
         self.lengths = np.append(self.lengths, lengths)
         self.ids = np.concatenate(ids)
 
-    def _learn(self, words: np.ndarray) -> None:
-        """Remember ``words``; each is a body and a final full stop, comma or nothing.
-
-        Western letters give the same ids in either case, and a mark after
-        them is always a token of its own.
-        """
-        parts, plain, other = [], {}, {}
-        for word in words:
-            body, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-            if body.isalpha() and max(body) < "\u0100":
-                body, new = body.lower(), plain
-                if not body.isascii():
-                    body = body.encode().decode("latin-1").translate(BYTE_LETTERS)
-            else:
-                body, mark, new = word, "", other
-            parts.append((body, mark))
-            if body not in self.bodies:
-                new[body] = None
-        self._encode_bodies(self.plain, list(plain))
-        self._encode_bodies(self.tokenizer, list(other))
-        self.known.update((word, 3 * self.bodies[body] + self.MARKS[mark]) for word, (body, mark) in zip(words, parts))
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """The entries of distinct ``words``, known afterwards."""
+        new = words.filter(pc.invert(pc.is_in(words, self.known)))
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self._forget()
+            new = words
+        western = pc.match_substring_regex(new, WESTERN)
+        plain, other = new.filter(western), new.filter(pc.invert(western))
+        self._learn(self.plain, plain, (
+            word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS) for word in plain.to_pylist()))
+        self._learn(self.tokenizer, other, other.to_pylist())
+        return pc.index_in(words, self.known).to_numpy() + len(self.MARKS) + 2
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Two entries per word of ``texts`` (body and mark), and each text's number of words."""
+        """Two entries per word of ``texts`` (word and mark), and each text's number of words."""
         lists = pc.ascii_split_whitespace(texts)
         coded = lists.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        codes = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        new = codes < 0
-        if len(self.known) + new.sum() > KNOWN_WORDS:
-            self._forget()
-            new[:] = True
-        self._learn(words[new])
-        codes[new] = np.fromiter(map(self.known.get, words[new]), np.int64, new.sum())
-        return np.stack(np.divmod(codes, 3), axis=1)[coded.indices.to_numpy()], pc.list_value_length(lists).to_numpy()
+        words = coded.dictionary
+        western = pc.match_substring_regex(words, WESTERN)
+        marks = pc.index_in(pc.utf8_slice_codeunits(words, -1), pa.array(self.MARKS)).fill_null(-1).to_numpy() + 1
+        marks[~western.to_numpy(zero_copy_only=False)] = 0
+        bodies = pc.if_else(western, pc.utf8_lower(pc.utf8_rtrim(words, "".join(self.MARKS))), words).dictionary_encode()
+        entries = self._entries(bodies.dictionary)[bodies.indices.to_numpy()]
+        return np.stack([entries, marks], axis=1)[coded.indices.to_numpy()], pc.list_value_length(lists).to_numpy()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text with the end id after them; null reads as empty."""
