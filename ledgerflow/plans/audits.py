@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import audits
-from ledgerflow.operators.sequence import id_ranges, page_by_key
+from ledgerflow.operators.sequence import PositionIndex, id_ranges
 from ledgerflow.sources.tables import read_table
 
 FIRST_RUN = datetime(2024, 1, 2, 12, 0, 0)
@@ -62,10 +62,15 @@ def id_bucket_bounds(spark: SparkSession, folder: str, k: int = 64) -> DataFrame
     return id_ranges(read_table(spark, folder, "switch_txns").select("id"), "id", k)
 
 
-def transaction_page(spark: SparkSession, folder: str, start: int = 0, end: int = 2000) -> DataFrame:
-    """Transactions at positions [start, end) of the distinct id order."""
+def transaction_page(spark: SparkSession, folder: str, start: int = 0, end: int = 2000,
+                     index: PositionIndex | None = None) -> DataFrame:
+    """Transactions at positions [start, end) of the distinct id order.
+
+    ``index``, a ``PositionIndex`` of the transactions by id, saves numbering
+    them again for each page.
+    """
     txns = read_table(spark, folder, "switch_txns").select("id", "initiated", "merchantid", "totalamount")
-    page = page_by_key(txns, "id", start, end)
+    page = (index or PositionIndex(txns, "id")).page(txns, start, end)
     return page.select(F.col("position").cast("bigint"), "id", "initiated", "merchantid", "totalamount")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import bookkeeping as book
 from ledgerflow.operators import loads
 from ledgerflow.plans.loads import AS_OF
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.statistics import highest_id
+from ledgerflow.sources.tables import read_table, table_path
 
 
 def _full_load_last_id(spark: SparkSession, folder: str) -> int | None:
@@ -71,8 +72,9 @@ def load_backlog(spark: SparkSession, folder: str, window_start: datetime | None
 
 
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
-    """The highest transaction id, or 0 for an empty table."""
-    return book.high_water_mark(read_table(spark, folder, "switch_txns"))
+    """The highest transaction id, or 0 for an empty table, from the files' statistics."""
+    highest = highest_id(spark, [table_path(folder, "switch_txns")])
+    return spark.range(1).select(F.lit(highest).cast("bigint").alias("last_id"))
 
 
 def high_water_mark_by_source(spark: SparkSession, folder: str) -> DataFrame:

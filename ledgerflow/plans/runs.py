@@ -75,7 +75,7 @@ def run_narrow_load(source: DataFrame, wh: Warehouse, department: str = "bespoke
     if found[0]["record"] is None and create_checkpoint:
         wh.save_records(book.with_zero_checkpoints(records, [department]))
     target = wh.read_target(NARROW_TARGET, NARROW)
-    before = book.high_water_mark_value(target) if wh.has(NARROW_TARGET) else 0
+    before = wh.highest_id(NARROW_TARGET)
     loaded = None
     if incremental and before:
         loaded = target.where(F.col("department") == F.lit(department)).select("department_table_id")

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.functions.columns import ts_literal
 from ledgerflow.operators.bookkeeping import RECORDS_SCHEMA, empty_records
 from ledgerflow.sources.files import list_dirs, list_names, touch
+from ledgerflow.sources.statistics import highest_id
 
 RUN_LOG_SCHEMA = "script_name string, as_of timestamp_ntz, rows_loaded bigint"
 REPORT_SCHEMA = "script_name string, as_of timestamp_ntz, column_name string, rows_loaded bigint, non_null bigint"
@@ -129,6 +130,10 @@ class Warehouse:
         """
         return self.read(name, schema)
 
+    def highest_id(self, name: str) -> int:
+        """The target's highest id, 0 when it holds none; no column is read for it."""
+        return highest_id(self.spark, self._committed(name))
+
     def append(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ("department",),
                rows_per_file: int | None = None) -> int:
         """Append ``rows`` and return how many were written, counted during the

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.sequence import (
+    PositionIndex,
     dense_ids_bounded,
     dense_ids_by_key,
     id_ranges,
@@ -13,6 +14,7 @@ from ledgerflow.operators.sequence import (
     page_by_key,
     running_max_before,
 )
+from ledgerflow.sources.statistics import footer_maximum, highest_id
 
 
 def _ids_frame(spark, ids, parts):
@@ -122,3 +124,28 @@ def test_id_ranges_ignore_copies(spark):
     df = spark.createDataFrame([(i,) for i in [*range(1_000), *[7] * 4_000]], "id bigint").repartition(4)
     rows = id_ranges(df, "id", 64).collect()
     assert len(rows) == 64 and max(r.ids for r in rows) - min(r.ids for r in rows) <= 1
+
+
+def test_an_index_serves_many_pages(spark):
+    ids = [None, *range(0, 400, 4), 8, 8]
+    table = spark.createDataFrame([(i, None if i is None else f"v{i}") for i in ids], "id bigint, v string").repartition(3)
+    index = PositionIndex(table, "id", parts=7)
+    for start, end in [(0, 1), (13, 40), (90, 500), (0, 100), (5, 5), (100, 120)]:
+        want = [(4 * n, f"v{4 * n}", n) for n in range(start, min(end, 100))]
+        assert sorted(map(tuple, index.page(table, start, end).collect())) == want
+    # A page reads the positions of its own range only.
+    plan = index.keys_at(13, 14)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(_at") == 1
+    assert PositionIndex(table.limit(0), "id").page(table, 0, 9).count() == 0
+
+
+def test_highest_id_comes_from_file_statistics(spark, scratch, sf001):
+    path = f"{sf001}/switch_txns.parquet"
+    plan = footer_maximum(spark, [path], "id")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedAggregation: [MAX(id)]" in plan
+    assert highest_id(spark, [path]) == spark.read.parquet(path).agg(F.max("id")).first()[0]
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+    for name, ids, want in [("mixed", [5, None, -3], 5), ("nulls", [None, None], 0), ("none", [], 0), ("low", [-7], -7)]:
+        spark.createDataFrame([(i,) for i in ids], "id bigint").write.parquet(f"{scratch}/{name}")
+        assert highest_id(spark, [f"{scratch}/{name}"]) == want
+    assert highest_id(spark, []) == 0
