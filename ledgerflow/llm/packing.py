@@ -140,6 +140,9 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFra
                     [batch.column(0), batch.column(1), pa.array([task] * len(ids), pa.int32()), pa.array(starts, pa.int64()),
                      pa.array(map(len, ids), pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
                     ["doc_id", "source", "task", "before", "doc_tokens", "ids"])
+        # Idle workers live on; later stages need the memory.
+        tokenizer.forget()
+        pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text")

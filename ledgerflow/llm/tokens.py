@@ -48,9 +48,10 @@ class WordTokenizer:
         # For words that need neither normalizing nor splitting.
         self.plain = Tokenizer(self.tokenizer.model)
         self.end_id = end_id
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of encoded words."""
         self.known = pa.array([], pa.string())
         # Entry 0 is empty, 1 and 2 are the marks, 3 ends a document; known words follow.
         marks = [self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", *self.MARKS)]
@@ -74,7 +75,7 @@ class WordTokenizer:
         """The entries of distinct ``words``, known afterwards."""
         new = words.filter(pc.invert(pc.is_in(words, self.known)))
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self._forget()
+            self.forget()
             new = words
         western = pc.match_substring_regex(new, WESTERN)
         plain, other = new.filter(western), new.filter(pc.invert(western))
