@@ -165,4 +165,5 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     stay = (firsts.join(groups, "fingerprint", "left")
             .groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first"))
             .select("first.row"))
-    return numbered.join(saved(stay, "group-firsts"), "row", "left_semi").select("doc.*")
+    # One join method at every size.
+    return numbered.join(saved(stay, "group-firsts").hint("merge"), "row", "left_semi").select("doc.*")
