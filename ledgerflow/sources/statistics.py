@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
+def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All files under ``paths``, whatever folders they are partitioned into."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+
+
 def footer_maximum(spark: SparkSession, paths: list[str], column: str) -> DataFrame:
     """One row with the column's maximum, ``highest``, found without reading the column."""
     # A session of its own, so that the caller's settings stay as they are.
     session = spark.newSession()
     for key, value in FROM_FOOTERS.items():
         session.conf.set(key, value)
-    return session.read.parquet(*paths).agg(F.max(column).alias("highest"))
+    return _files(session, paths).agg(F.max(column).alias("highest"))
 
 
 def highest_id(spark: SparkSession, paths: list[str], column: str = "id") -> int:
@@ -31,5 +36,5 @@ def highest_id(spark: SparkSession, paths: list[str], column: str = "id") -> int
     try:
         highest = footer_maximum(spark, paths, column).first()[0]
     except (PySparkException, Py4JJavaError):
-        highest = spark.read.parquet(*paths).agg(F.max(column)).first()[0]
+        highest = _files(spark, paths).agg(F.max(column)).first()[0]
     return int(highest or 0)

@@ -149,3 +149,4 @@ def test_highest_id_comes_from_file_statistics(spark, scratch, sf001):
         spark.createDataFrame([(i,) for i in ids], "id bigint").write.parquet(f"{scratch}/{name}")
         assert highest_id(spark, [f"{scratch}/{name}"]) == want
     assert highest_id(spark, []) == 0
+    assert highest_id(spark, [f"{scratch}/{name}" for name in ("mixed", "nulls", "low")]) == 5
