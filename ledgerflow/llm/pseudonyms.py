@@ -1,7 +1,8 @@
 """Format-preserving pseudonyms for personal numbers and dates.
 
-Payment cards (with a valid check digit), phone numbers, IPv4 addresses,
-calendar dates and e-mail addresses are replaced by others of the same form.
+Payment cards and IBANs (with valid check digits), phone numbers, US social
+security numbers, IPv4 addresses, calendar dates and e-mail addresses are
+replaced by others of the same form.
 A keyed Feistel network permutes the values of each kind and length among
 themselves: equal values get equal pseudonyms in every document, different
 values never collide, and only the key's owner can link them back. Numbers
@@ -26,7 +27,10 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # The days from 1900 to 2099 are 17 * 4297, the sizes of a date's two halves.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
 # Country codes have one to three digits, and none begins with another one.
-COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+# National numbers may have a leading 0 in its place.
+COUNTRY = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})|\(?0)"
+# Social security numbers: areas 001 to 899 without 666, then groups from 01 and serial numbers from 0001.
+AREAS, GROUPS, SERIALS = 898, 99, 9999
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
 
 
@@ -102,12 +106,59 @@ def card(value: Column, key: str) -> Column:
 
 
 def phone(value: Column, key: str) -> Column:
-    """The country code stays; all other digits change."""
+    """The country code or leading 0 stays; all other digits change.
+
+    So a number has the same new digits with and without its country code.
+    """
     code, number = F.regexp_extract(value, COUNTRY, 0), F.regexp_replace(value, COUNTRY, "")
     new_digits = once(digits_of(number), lambda digits: permuted_digits(digits, key, "phone"))
     return F.concat(code, once(new_digits, lambda digits: spelled_like(number, digits)))
 
 
+def social_security(value: Column, key: str) -> Column:
+    def replaced(parts: Column) -> Column:
+        area = parts[0] - 1 - (parts[0] > 666).cast("int")
+        return permuted(area * GROUPS + parts[1] - 1, parts[2] - 1, F.lit(AREAS * GROUPS), F.lit(SERIALS), key, "social security")
+
+    def written(pair: Column) -> Column:
+        area = F.floor(pair["high"] / GROUPS) + 1
+        parts = ((area + (area >= 666).cast("int"), 3), (pair["high"] % GROUPS + 1, 2), (pair["low"] + 1, 4))
+        return F.concat_ws("-", *[F.lpad(part.cast("string"), width, "0") for part, width in parts])
+
+    return once(once(F.split(value, "-").cast("array<int>"), replaced), written)
+
+
+def iban_remainder(account: Column) -> Column:
+    """An IBAN's remainder by 97, which is 1 for valid ones; letters count from A = 10."""
+    def add(rest: Column, char: Column) -> Column:
+        digit = F.conv(char, 36, 10).cast("int")
+        return (rest * F.when(digit > 9, 100).otherwise(10) + digit) % 97
+
+    moved = F.concat(F.substring(account, 5, 40), F.substring(account, 1, 4))
+    return F.aggregate(F.split(moved, ""), F.lit(0), add)
+
+
+def iban(value: Column, key: str) -> Column:
+    """Country and letters stay; the account's digits change, and the check digits with them.
+
+    A last group that makes the number invalid is taken for the next word.
+    """
+    def replaced(written: Column) -> Column:
+        def with_check_digits(digits: Column) -> Column:
+            unchecked = spelled_like(written, F.concat(F.lit("00"), digits))
+            check = 98 - iban_remainder(F.replace(unchecked, F.lit(" "), F.lit("")))
+            return spelled_like(written, F.concat(F.lpad(check.cast("string"), 2, "0"), digits))
+
+        account = F.replace(written, F.lit(" "), F.lit(""))
+        digits = digits_of(F.substring(account, 5, 40))
+        return F.when((iban_remainder(account) == 1) & (F.length(digits) > 1),
+                      once(permuted_digits(digits, key, "iban"), with_check_digits))
+
+    last = F.regexp_extract(value, " [A-Z0-9]+$", 0)
+    before = F.substring(value, 1, F.length(value) - F.length(last))
+    return F.coalesce(replaced(value), F.when(last != "", F.concat(once(before, replaced), last)))
+
+
 def address(value: Column, key: str) -> Column:
     size = F.lit(1 << 16)
 
@@ -142,8 +193,11 @@ def date(value: Column, key: str) -> Column:
 
 
 def mailbox(value: Column, key: str) -> Column:
-    name = F.lpad(keyed_number(key, F.lit("mail"), F.lower(value)).cast("string"), 18, "0")
-    return F.concat(F.lit("user"), name, F.lit("@"), F.substring_index(value, "@", -1))
+    """Punctuation before the name stays, as it may belong to the sentence."""
+    before = F.regexp_extract(value, "^[._%+-]*", 0)
+    own = F.lower(F.substring(value, F.length(before) + 1, F.length(value)))
+    name = F.lpad(keyed_number(key, F.lit("mail"), own).cast("string"), 18, "0")
+    return F.when(~own.startswith("@"), F.concat(before, F.lit("user"), name, F.lit("@"), F.substring_index(value, "@", -1)))
 
 
 # Cards as they are usually written, as a group behind which the search goes on
@@ -152,8 +206,14 @@ USUAL_CARD = r"(?<![\d+.-])(?=(\d{4}([ -])\d{4}\2\d{4}\2\d{4}(?!\d)|\d{4}([ -])\
 
 # What each kind looks like, and its pseudonym: null where a value isn't valid.
 KINDS: dict[str, tuple[str, Callable[[Column, str], Column]]] = {
-    "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mailbox),
-    "phone": (r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)", phone),
+    # A name is tried from its beginning only, and never again from within: long unbroken text is read once.
+    "mail": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,126}+", mailbox),
+    "phone": (r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)"
+              r"|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+              r"|(?<![\w.+-])(?<!\d )\(?0\d{2,4}\)?[ /-]\d{3,4}[ -]?\d{3,5}(?![\w-]| \d)", phone),
+    "social security": (r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])", social_security),
+    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}"
+             r"(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", iban),
     "card": (r"(?<![\d+.-])\d(?:[ -]?\d){12,18}(?![\d-])", card),
     "address": (rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d]|\.\d)", address),
     "date": (r"(?<![\d/.-])(?:\d{4}([-/])\d{2}\1\d{2}|\d{2}([./])\d{2}\2\d{4})(?![\d/-])", date),
@@ -196,6 +256,9 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     the one that starts first counts. Null text stays null; empty and
     repeated rows come out as they went in.
     """
+    if not key:
+        raise ValueError("Pseudonyms need a secret key")
+
     def replace(done: Column, span: Column) -> Column:
         gap = F.substring(F.col("text"), done["end"] + 1, span["start"] - done["end"])
         taken = span["start"] >= done["end"]

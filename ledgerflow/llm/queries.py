@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ URL_RULES = [
 ]
 # Words in host names of advertising, adult, gambling and link-farm sites.
 UNWANTED_HOSTS = r"(?<![\p{L}\p{N}])(?:ads|adult|bets|casino|pills|spam)(?![\p{L}\p{N}])"
+PSEUDONYM_KEY = "spark.ledgerflow.pseudonymKey"
+
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,11 +84,13 @@ def url_verdicts(spark: SparkSession, folder: str, blocked_hosts: DataFrame | No
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal numbers and dates replaced.
 
-    Set ``spark.ledgerflow.pseudonymKey`` to a secret of your own: whoever
-    knows the key can link pseudonyms back. The default is for trials.
+    Whoever knows the key can link pseudonyms back. Set
+    ``spark.ledgerflow.pseudonymKey`` to a secret of your own to get the same
+    pseudonyms in later sessions; otherwise the session gets a random one.
     """
-    key = spark.conf.get("spark.ledgerflow.pseudonymKey", "trial")
-    return pseudonyms.pseudonymised(read_table(spark, folder, "documents"), key)
+    if not spark.conf.get(PSEUDONYM_KEY, ""):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return pseudonyms.pseudonymised(read_table(spark, folder, "documents"), spark.conf.get(PSEUDONYM_KEY))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
