@@ -102,12 +102,13 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int
 
 
 def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Classifier | None:
-    """Fit on labelled documents; None without any confirmed toxic one.
+    """Fit on confirmed toxic documents and unlabelled text; None without any confirmed one.
 
-    ``labels`` has doc_id and toxic. Toxic ones are the confirmed examples,
-    and all labelled documents together, with their labels hidden, are the
-    unlabelled text. The prior is the share of toxic labels. Of either kind
-    about ``max_examples`` are used, picked by a hash of their id.
+    ``labels`` has doc_id and toxic. Only toxic labels mark examples; the
+    unlabelled text is drawn from all of ``docs``, labelled or not, without
+    looking at labels. The prior is the share of toxic labels. Of either kind
+    about ``max_examples`` are used, picked by a hash of their id. Null texts
+    count as empty; documents without an id aren't drawn.
     """
     labels = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
@@ -115,9 +116,10 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     if not positives:
         return None
     ticket = F.pmod(F.xxhash64(F.lit("example"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    roles = F.array_compact(F.array(F.when((F.col("toxic") == 1) & (ticket < max_examples / positives), True),
-                                    F.when(ticket < max_examples / total, False)))
-    chosen = labels.select("doc_id", F.explode(roles).alias("confirmed"))
+    known = labels.filter((F.col("toxic") == 1) & (ticket < max_examples / positives)).select("doc_id", F.lit(True).alias("toxic"))
+    drawn = F.col("doc_id").isNotNull() & (ticket < max_examples / max(1, docs.count()))
+    roles = F.array_compact(F.array("toxic", F.when(drawn, False)))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left").select("text", F.explode(roles).alias("confirmed"))
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +129,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
                 rows.append(np.array([len(words), *(x for word in words for x in word_features(word))], np.int32).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["features", "confirmed"])
 
-    examples = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "confirmed")
-                .mapInArrow(features, "features binary, confirmed boolean").collect())
+    examples = chosen.mapInArrow(features, "features binary, confirmed boolean").collect()
     examples.sort(key=lambda row: (row.confirmed, bytes(row.features)))  # the same model whatever the partitioning
     confirmed = np.array([row.confirmed for row in examples], bool)
     if not confirmed.any() or confirmed.all():
