@@ -42,6 +42,25 @@ def test_paced_stream_restart_gives_same_result(spark, scratch):
     assert sizes.groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 4
 
 
+def test_lanes_fill_one_target_across_restarts(spark, scratch):
+    stage, target, ck = (os.path.join(scratch, n) for n in ("stage", "target", "ck"))
+    for name, ids in (("a", [*range(1, 61), 5, 6]), ("b", range(50, 81))):
+        paced.stage_lanes(txns(spark, list(ids)), f"{stage}/{name}", rows_per_file=4)
+        paced.catch_up(spark, stage, target, ck, last_id=100)
+    out = paced.read_paced_target(spark, target, ck).collect()
+    assert sorted(r.department_table_id for r in out) == list(range(1, 81))
+    assert sorted(r.id for r in out) == list(range(101, 181))
+    batches = paced.read_committed(spark, target, paced.BatchLedger(spark, paced.ledger_folder(ck)), paced.NARROW)
+    assert batches.groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 4
+
+
+def test_a_replayed_batch_gets_its_ids_again(spark, scratch):
+    blocks = paced.IdBlocks(spark, scratch, 100)
+    assert [blocks.before(0, 4), blocks.before(1, 3)] == [100, 104]
+    blocks = paced.IdBlocks(spark, scratch, 100)  # after a stop before batch 0 was written
+    assert [blocks.before(0, 4), blocks.before(2, 1)] == [100, 107]
+
+
 def test_dedup_stream_keeps_each_id_once(spark, scratch):
     stage, out, ck = (os.path.join(scratch, n) for n in ("stage", "out", "ck"))
     stage_extract(txns(spark, [1, 2, 2, 3]), stage + "/a")
