@@ -138,6 +138,20 @@ def test_merge_inserts_unseen_keeps_present(spark):
     assert sorted(tuple(r) for r in merge_by_key(staged, incoming).collect()) == [(1, "old"), (2, "x")]
 
 
+def test_a_merge_moves_no_rows_already_staged(spark, scratch):
+    rows = spark.range(20000).select(F.xxhash64("id").alias("id"), F.lit("x").alias("v"))
+    rows.write.parquet(scratch + "/staged")
+    staged = spark.read.parquet(scratch + "/staged")
+    extra = spark.createDataFrame([(1, "new"), (1, "new"), (None, "no id")], "id bigint, v string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the staged ids
+    try:
+        merged = merge_by_key(staged, staged.unionByName(extra))
+        assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+        assert merged.count() == 20002
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_range_predicates_cover_each_id_once():
     bounds = [(1, 10), (11, 25), (26, 40)]
     preds = range_predicates(bounds)
