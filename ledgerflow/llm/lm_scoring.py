@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ledgerflow.llm.tokens import small_batches, vocabulary_path, word_tokenizer
+from ledgerflow.llm.tokens import vocabulary_path, word_tokenizer
 from ledgerflow.sources.saved import saved
 
 # Weight of a token's overall share against what follows a certain token.
@@ -45,12 +45,9 @@ def token_pairs(ids: np.ndarray, size: int) -> np.ndarray:
 def tokenised(docs: DataFrame, target: Column, vocabulary: str, size: int) -> DataFrame:
     """A stored table of doc_id, ``wanted`` and each text's token ids, with an end id."""
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(vocabulary, size - 1)
-        for whole in batches:
-            for batch in small_batches(whole, 2):
-                ids = [tokens.astype(id_format(size)).tobytes() for tokens in tokenizer.encode(batch.column(2))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())],
-                                                 ["doc_id", "wanted", "ids"])
+        tokenizer = word_tokenizer(vocabulary, size - 1, id_format(size))
+        for batch, ids in tokenizer.encoded(batches, 2):
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], ["doc_id", "wanted", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.coalesce(target, F.lit(False)).alias("wanted"), "text")

@@ -23,6 +23,7 @@ from fractions import Fraction
 from math import lcm
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from ledgerflow.sources.saved import saved
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+ID_BYTES = 4
 # A queue of its own needs at least this share of all tokens; smaller sources
 # queue together. So there are at most as many queues as this allows.
 MIN_SHARE = 1 / 64
@@ -128,20 +130,16 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFra
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task, before = word_tokenizer(vocabulary, end_id), TaskContext.get().partitionId(), {}
-        for whole in batches:
-            for batch in small_batches(whole, 2):
-                ids = tokenizer.encode(batch.column(2))
-                sources = batch.column(1).to_pylist()
-                starts = []
-                for source, tokens in zip(sources, ids):
-                    starts.append(before.get(source, 0))
-                    before[source] = starts[-1] + len(tokens)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array([task] * len(ids), pa.int32()), pa.array(starts, pa.int64()),
-                     pa.array(map(len, ids), pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
-                    ["doc_id", "source", "task", "before", "doc_tokens", "ids"])
+        for batch, ids in tokenizer.encoded(batches, 2):
+            counts = pc.divide(pc.binary_length(ids), ID_BYTES).cast(pa.int64())
+            starts = []
+            for source, count in zip(batch.column(1).to_pylist(), counts.to_pylist()):
+                starts.append(before.get(source, 0))
+                before[source] = starts[-1] + count
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([task] * len(ids), pa.int32()), pa.array(starts, pa.int64()), counts, ids],
+                ["doc_id", "source", "task", "before", "doc_tokens", "ids"])
         # Idle workers live on; later stages need the memory.
-        tokenizer.forget()
         pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -213,7 +211,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, weights: dict
                 columns: list[list] = [[] for _ in range(7)]
                 for row, (queue, first, count, ids) in enumerate(zip(*[batch.column(i).to_pylist() for i in (2, 5, 3, 4)])):
                     for start, length, sequence, offset in schedule.pieces(queue, first, count):
-                        piece = (row, start, length, count, sequence, offset, ids[4 * start:4 * (start + length)])
+                        piece = (row, start, length, count, sequence, offset, ids[ID_BYTES * start:ID_BYTES * (start + length)])
                         for column, value in zip(columns, piece):
                             column.append(value)
                 rows = pa.array(columns[0], pa.int64())

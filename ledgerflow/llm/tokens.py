@@ -1,14 +1,15 @@
 """Fast tokenizing of large texts with a word-level BPE vocabulary.
 
 Such a tokenizer never joins text across white space, so a text's ids are
-those of its white-space separated words in order. Each task encodes a word
-once and looks it up afterwards, and assembles whole batches with numpy.
+those of its white-space separated words in order, and a word's are those of
+its units: runs of letters or signs, and single digits. The distinct units of
+many texts are encoded once, together; Arrow joins their ids to words and texts.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import batched, chain
 
@@ -16,102 +17,94 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 1_000_000
 WORDS_AT_ONCE = 8_192
 BATCH_BYTES = 4 << 20
+# Texts of about so many bytes share the encoding of their words.
+SHARED_BYTES = 32 << 20
+
+# Words of these characters (ASCII, Western letters, typographic dashes and
+# quotes) only need lower case to be normalized.
+SIMPLE = r"^[!-~ªµºÀ-ÖØ-öø-ÿ\x{2010}-\x{2027}]+$"
+# Special tokens begin like this and are taken as written.
+SPECIAL = "<|"
+# The vocabulary's units. Of a unit's tokens, the last one alone ends in UNIT_END.
+UNIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+UNIT_END = "</w>"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder`` (default: the one TOKENIZER_DIR names)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
-# Byte-level vocabularies spell each byte as a letter: printable ones as
-# themselves, the rest as the letters from U+0100 on.
-PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
-
 
-# Western letters give the same ids in either case, and a full stop or comma
-# after them is always a token of its own.
-WESTERN = "^[A-Za-zªµºÀ-ÖØ-öø-ÿ]+[.,]?$"
+def cut_at(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``ids`` as bytes, in one value up to each of ``ends``."""
+    offsets = np.append(0, ends * ids.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 class WordTokenizer:
-    """Ids of texts, with a bounded memory of encoded words, kept in Arrow and numpy."""
-
-    MARKS = (".", ",")
+    """Ids of texts as bytes, each text's with ``end_id`` after them."""
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, id_format: str = "<u4"):
         self.tokenizer = Tokenizer.from_file(path)
-        # For words that need neither normalizing nor splitting.
-        self.plain = Tokenizer(self.tokenizer.model)
-        self.end_id = end_id
-        self.forget()
-
-    def forget(self) -> None:
-        """Free the memory of encoded words."""
-        self.known = pa.array([], pa.string())
-        # Entry 0 is empty, 1 and 2 are the marks, 3 ends a document; known words follow.
-        marks = [self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", *self.MARKS)]
-        self.ids = np.array([*chain(*marks), self.end_id], np.uint32)
-        self.lengths = np.array([*map(len, marks), 1])
-        self.starts = np.cumsum(self.lengths) - self.lengths
-
-    def _learn(self, tokenizer: Tokenizer, words: pa.Array, spelled: Iterable[str]) -> None:
-        """Remember ``words``, which ``tokenizer`` takes as ``spelled``."""
-        ids, lengths = [self.ids], np.zeros(0, np.int64)
-        for few in batched(spelled, WORDS_AT_ONCE):
-            encoded = [code.ids for code in tokenizer.encode_batch_fast(list(few), add_special_tokens=False)]
-            lengths = np.append(lengths, np.fromiter(map(len, encoded), np.int64, len(encoded)))
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        self.known = pa.concat_arrays([self.known, words])
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
-        self.lengths = np.append(self.lengths, lengths)
-        self.ids = np.concatenate(ids)
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The entries of distinct ``words``, known afterwards."""
-        new = words.filter(pc.invert(pc.is_in(words, self.known)))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.forget()
-            new = words
-        western = pc.match_substring_regex(new, WESTERN)
-        plain, other = new.filter(western), new.filter(pc.invert(western))
-        self._learn(self.plain, plain, (
-            word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS) for word in plain.to_pylist()))
-        self._learn(self.tokenizer, other, other.to_pylist())
-        return pc.index_in(words, self.known).to_numpy() + len(self.MARKS) + 2
-
-    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Two entries per word of ``texts`` (word and mark), and each text's number of words."""
-        lists = pc.ascii_split_whitespace(texts)
-        coded = lists.flatten().dictionary_encode()
-        words = coded.dictionary
-        western = pc.match_substring_regex(words, WESTERN)
-        marks = pc.index_in(pc.utf8_slice_codeunits(words, -1), pa.array(self.MARKS)).fill_null(-1).to_numpy() + 1
-        marks[~western.to_numpy(zero_copy_only=False)] = 0
-        bodies = pc.if_else(western, pc.utf8_lower(pc.utf8_rtrim(words, "".join(self.MARKS))), words).dictionary_encode()
-        entries = self._entries(bodies.dictionary)[bodies.indices.to_numpy()]
-        return np.stack([entries, marks], axis=1)[coded.indices.to_numpy()], pc.list_value_length(lists).to_numpy()
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text with the end id after them; null reads as empty."""
-        texts = texts.fill_null("")
-        entries, words = self._words(texts)
-        entries = np.insert(entries, np.cumsum(words), (3, 0), axis=0).ravel()
-        lengths = self.lengths[entries]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[entries] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        last = ends[2 * np.cumsum(words + 1) - 1]
-        return np.split(ids, last[:-1]) if len(last) else []
+        # For normalized units with a space between them.
+        self.units = Tokenizer(self.tokenizer.model)
+        self.units.pre_tokenizer = Sequence([CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends_unit = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_unit[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(UNIT_END)]] = True
+        self.id_format = id_format
+        self.end = pa.scalar(np.array([end_id], id_format).tobytes(), pa.binary())
+
+    def _unit_ids(self, units: pa.Array) -> pa.Array:
+        """The ids of each unit, encoded as running text."""
+        starts = pa.array([*range(0, len(units), WORDS_AT_ONCE), len(units)], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(starts, units), " ").to_pylist()
+        ids = np.fromiter(chain.from_iterable(self.units.encode_batch_fast([text])[0].ids for text in texts), self.id_format)
+        return cut_at(ids, np.flatnonzero(self.ends_unit[ids]) + 1)
+
+    def _simple_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word that only needs lower case."""
+        lower = pc.utf8_lower(words).dictionary_encode()
+        lists = pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(pc.replace_substring_regex(lower.dictionary, UNIT, r"\0 ")))
+        units = lists.flatten().dictionary_encode()
+        ids = self._unit_ids(units.dictionary).take(units.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"").take(lower.indices)
+
+    def _other_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, whatever it holds."""
+        encoded = [code.ids for few in batched(words.to_pylist(), WORDS_AT_ONCE)
+                   for code in self.tokenizer.encode_batch_fast(list(few), add_special_tokens=False)]
+        return cut_at(np.fromiter(chain.from_iterable(encoded), self.id_format), np.cumsum([*map(len, encoded)], dtype=np.int64))
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        simple = pc.and_not(pc.match_substring_regex(words, SIMPLE), pc.match_substring(words, SPECIAL))
+        other = pc.invert(simple)
+        ids = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), simple, self._simple_ids(words.filter(simple)))
+        return pc.replace_with_mask(ids, other, self._other_ids(words.filter(other)))
+
+    def encoded(self, batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+        """``batches`` in small slices, each with its texts' ids; null reads as empty."""
+        for slices in shared_slices(batches, column):
+            starts, words = [], []
+            for part in slices:
+                lists = pc.ascii_split_whitespace(part.column(column).fill_null(""))
+                starts.append(lists.offsets)
+                words.append(lists.flatten().dictionary_encode())
+            words = pa.chunked_array(words).unify_dictionaries().chunks
+            ids = self._word_ids(words[0].dictionary)
+            for part, first, coded in zip(slices, starts, words):
+                texts = pc.binary_join(pa.ListArray.from_arrays(first, ids.take(coded.indices)), b"")
+                yield part, pc.binary_join_element_wise(texts, self.end, b"")
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
-    """One tokenizer per worker process, so later tasks know earlier words."""
-    return WordTokenizer(path, end_id)
+def word_tokenizer(path: str, end_id: int, id_format: str = "<u4") -> WordTokenizer:
+    """One tokenizer per worker process."""
+    return WordTokenizer(path, end_id, id_format)
 
 
 def small_batches(batch: pa.RecordBatch, column: int, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -123,3 +116,16 @@ def small_batches(batch: pa.RecordBatch, column: int, limit: int = BATCH_BYTES)
         last = max(first + 1, int(np.searchsorted(sizes, before + limit, "right")))
         yield batch.slice(first, last - first)
         first = last
+
+
+def shared_slices(batches: Iterable[pa.RecordBatch], column: int, limit: int = SHARED_BYTES) -> Iterator[list[pa.RecordBatch]]:
+    """Small slices of ``batches``, in lists whose texts hold about ``limit`` bytes together."""
+    slices, size = [], 0
+    for part in chain.from_iterable(small_batches(batch, column) for batch in batches):
+        slices.append(part)
+        size += pc.sum(pc.binary_length(part.column(column))).as_py() or 0
+        if size >= limit:
+            yield slices
+            slices, size = [], 0
+    if slices:
+        yield slices
